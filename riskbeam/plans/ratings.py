@@ -78,25 +78,28 @@ SELECT *,
 FROM prof
 """
 
-# Reference SQL (DuckDB) for the per-row rule truth values.
-RATING_RULE_FLAGS_SQL = """
-WITH r AS (SELECT * EXCLUDE (upd_ts) FROM ({ratings}) q),
-t AS (
-  SELECT ID, ratings,
+# The report's rows without the run stamp, for summaries built on it.
+RATED_ROWS_SQL = CUSTOMER_RISK_RATINGS_SQL.replace("'{upd_ts}'", "''")
+
+# The four rule predicates over the report's text columns, as SQL select items.
+RULE_PREDICATES_SQL = """
     FLAG_LOAN_DEFAULT = 'Y' AS r1,
     CUSTOMER_COUNTRY_OF_BUSINESS IN ('LIBYA', 'HAITI', 'CHAD') AS r2,
     abs(TRY_CAST(AGE_IN_YEARS AS DOUBLE)) > 60 AND FLAG_LOAN_DEFAULT <> 'Y' AS r3,
     (TRY_CAST(FD_AMT AS DOUBLE) + TRY_CAST(SB_CURRENT_BALANCE AS DOUBLE) + TRY_CAST(RD_BALANCE AS DOUBLE))
       - (TRY_CAST(PERSONAL_LOAN_BALANCE AS DOUBLE) + TRY_CAST(OD_CURRENT_OUTSTANDING AS DOUBLE))
       > TRY_CAST(PERSONAL_LOAN_BALANCE AS DOUBLE) AS r4
-  FROM r
-)
+"""
+
+# Reference SQL (DuckDB) for the per-row rule truth values.
+RATING_RULE_FLAGS_SQL = f"""
+WITH t AS (SELECT ID, ratings, {RULE_PREDICATES_SQL} FROM ({RATED_ROWS_SQL}) q)
 SELECT ID, r1, r2, r3, r4,
   CASE WHEN r1 THEN 'R1' WHEN r2 THEN 'R2' WHEN r3 THEN 'R3' WHEN r4 THEN 'R4' ELSE 'fallback' END
     AS deciding_rule,
   ratings
 FROM t
-""".replace("{ratings}", CUSTOMER_RISK_RATINGS_SQL.replace("'{upd_ts}'", "''"))
+"""
 
 # Reference SQL (DuckDB) for the asset-cover rule on the stored balances.
 RULE_ASSET_COVER_SQL = """
