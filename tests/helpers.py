@@ -20,8 +20,10 @@ def _norm(v, ndigits: int = 9):
 
 
 def rows_of_spark(df, columns=None):
-    columns = columns or df.columns
-    return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
+    """Rows as tuples in ``columns`` order, picked by exact (case-sensitive) name."""
+    names = df.columns
+    idx = [names.index(c) for c in (columns or names)]
+    return [tuple(_norm(r[i]) for i in idx) for r in df.collect()]
 
 
 def rows_of_duck(con, sql, columns=None):
