@@ -10,14 +10,19 @@ from riskbeam.operators.joins import key_pair
 from riskbeam.schemas import BALANCE_COLUMNS, BUSINESS_COLUMNS, CUSTOMER_COLUMNS, FLAG_COLUMNS
 
 
-def require_columns(df: DataFrame, feed: str, columns: list[str]) -> None:
+def require_names(present: list[str], feed: str, columns: list[str]) -> None:
     """Fail at once, naming the feed and the columns, when any are missing."""
-    have = {c.upper() for c in df.columns}
+    have = {c.upper() for c in present}
     missing = [c for c in columns if c.upper() not in have]
     if missing:
         raise ValueError(f"feed {feed!r} is missing required column(s): {', '.join(missing)}")
 
 
+def require_columns(df: DataFrame, feed: str, columns: list[str]) -> None:
+    """Fail at once, naming the feed and the columns, when ``df`` lacks any of them."""
+    require_names(df.columns, feed, columns)
+
+
 def customer_feed(customers: DataFrame) -> DataFrame:
     """Customers with every value as cleaned text; rows, names and order kept."""
     require_columns(customers, "customer_details", CUSTOMER_COLUMNS)

@@ -46,7 +46,19 @@ class FileSystem:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"rename {src} -> {dst} failed")
 
-    def delete(self, path: str) -> None:
-        """Delete a folder this library wrote (a staging folder or an old generation)."""
-        if self.exists(path):
-            self._fs(path).delete(self._path(path), True)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small marker file (run ids and similar bookkeeping)."""
+        out = self._fs(path).create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str | None:
+        if not self.exists(path):
+            return None
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()

@@ -42,14 +42,17 @@ def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | No
     return spark.read.parquet(join_path(table, f"{_PREFIX}{v:08d}"))
 
 
+def next_version_path(spark: SparkSession, table: str) -> str:
+    """Folder for the table's next version; numbers of unfinished writes are skipped too."""
+    existing = _versions(FileSystem(spark), table, complete_only=False)
+    nxt = (existing[-1] + 1) if existing else 1
+    return join_path(table, f"{_PREFIX}{nxt:08d}")
+
+
 def write_version(df: DataFrame, table: str) -> DataFrame:
     """Write ``df`` as the table's next version and return that version, read back."""
     spark = df.sparkSession
-    fs = FileSystem(spark)
-    # Numbers of unfinished writes are skipped too, so nothing is overwritten.
-    existing = _versions(fs, table, complete_only=False)
-    nxt = (existing[-1] + 1) if existing else 1
-    path = join_path(table, f"{_PREFIX}{nxt:08d}")
+    path = next_version_path(spark, table)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
