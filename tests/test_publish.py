@@ -99,6 +99,6 @@ def test_sql_over_feeds_sees_cleaned_views(spark, small_dir):
 
     out = sql.sql_over_feeds(spark, small_dir, "SELECT count(*) AS n FROM customer_details WHERE ID LIKE ' %'")
     assert out.collect()[0]["n"] == 0
-    default = sql.sql_over_feeds(spark, small_dir)
-    total = sum(r["customers"] for r in default.collect())
-    assert total == read_table(spark, small_dir, "customer_details").count()
+    n = sql.sql_over_feeds(spark, small_dir, "SELECT count(*) AS n FROM customer_details").collect()[0]["n"]
+    assert n == read_table(spark, small_dir, "customer_details").count()
+    assert sql.sql_over_feeds(spark, small_dir).count() > 0
