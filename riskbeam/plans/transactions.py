@@ -36,6 +36,14 @@ SELECT ID, CAST(TXN_TS AS DATE) AS txn_date, CURRENCY,
 FROM {_DEDUP} d GROUP BY ALL
 """
 
+# Reference SQL (DuckDB): hourly counts, credits and debits per customer and currency.
+HOURLY_TXN_COUNTS_SQL = f"""
+SELECT ID, date_trunc('hour', TXN_TS) AS window_start, CURRENCY, count(*) AS txns,
+  CAST(coalesce(sum(CASE WHEN {_CR} THEN AMOUNT_MINOR END), 0) AS BIGINT) AS credit_minor,
+  CAST(coalesce(sum(CASE WHEN {_DR} THEN AMOUNT_MINOR END), 0) AS BIGINT) AS debit_minor
+FROM {_DEDUP} d GROUP BY ALL
+"""
+
 # Reference SQL (DuckDB): 30-day trailing debit totals per transaction.
 ROLLING_30D_TXN_TOTALS_SQL = f"""
 WITH d AS {_DEDUP}

@@ -25,6 +25,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        return self.exists(path) and bool(self._fs(path).getFileStatus(self._path(path)).isDirectory())
+
     def is_complete(self, path: str) -> bool:
         """A folder written by Spark is complete once its ``_SUCCESS`` marker exists."""
         return self.exists(path.rstrip("/") + "/_SUCCESS")

@@ -67,3 +67,10 @@ def test_top_k_keeps_ties_across_salt_buckets(spark):
     assert len(out) == 5 and {r["rank"] for r in out} == {1}
     out = tx.top_customers(df, k=6, salt_buckets=8).collect()
     assert len(out) == 200 and {r["rank"] for r in out} == {1, 6}
+
+
+def test_hourly_totals_match_reference_sql(spark, small_dir, duck):
+    from riskbeam.sources.tables import read_table
+
+    df = tx.hourly_totals(tx.dedup(read_table(spark, small_dir, "account_txns")))
+    assert_same_rows(rows_of_spark(df), rows_of_duck(duck, T.HOURLY_TXN_COUNTS_SQL, df.columns))
