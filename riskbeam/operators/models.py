@@ -105,7 +105,10 @@ def score_default(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def segment_features(customers: DataFrame, balances: DataFrame, txns: DataFrame) -> DataFrame:
     """Per-customer behaviour: income, age, balances and transaction activity."""
-    base = customer_features(customers, balances).select("ID", "income", "age", "sb", "fd", "rd", "od", "loan")
+    ids = customers.select("ID").filter(F.col("ID").isNotNull()).distinct()
+    base = customer_features(customers, balances).join(ids, "ID", "left_semi").select(
+        "ID", "income", "age", "sb", "fd", "rd", "od", "loan"
+    )
     activity = txns.groupBy("ID").agg(
         F.count(F.lit(1)).cast("double").alias("txns"),
         F.sum("AMOUNT_MINOR").cast("double").alias("volume"),
