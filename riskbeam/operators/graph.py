@@ -15,6 +15,8 @@ from riskbeam.sources.storage import cut_lineage
 # Rounds after which an algorithm that has not converged raises instead of
 # returning an unfinished answer.
 MAX_ROUNDS = 500
+# PageRank rounds planned together between checkpoints when no node dangles.
+ROUNDS_PER_CHECK = 5
 
 
 def transfer_edges(customers: DataFrame, txns: DataFrame, min_amount_minor: int = 0) -> DataFrame:
@@ -114,26 +116,42 @@ def personalized_pagerank(
         .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
     )
     scores = cut_lineage(teleport.select("node", F.col("t").alias("s")))
-    start = teleport.agg(F.sum(F.when(F.col("dangling"), F.col("t")).otherwise(F.lit(0.0)))).collect()[0][0]
-    dangling_mass = float(start or 0.0)
-    for _ in range(MAX_ROUNDS):
-        inflow = moves.join(scores, moves["src"] == scores["node"]).groupBy("dst").agg(
+    start = teleport.agg(
+        F.sum(F.when(F.col("dangling"), F.col("t")).otherwise(F.lit(0.0))).alias("dm"),
+        F.count_if(F.col("dangling")).alias("n"),
+    ).collect()[0]
+    dangling_mass = float(start["dm"] or 0.0)
+    # Without dangling nodes the dangling mass stays 0, so several rounds can
+    # run in one plan between checkpoints and convergence checks.
+    per_check = 1 if start["n"] else ROUNDS_PER_CHECK
+
+    def one_round(current: DataFrame, mass: float) -> DataFrame:
+        inflow = moves.join(current, moves["src"] == current["node"]).groupBy("dst").agg(
             F.sum(F.col("p") * F.col("s")).alias("inflow")
         )
-        new = teleport.join(inflow, teleport["node"] == inflow["dst"], "left").select(
+        return teleport.join(inflow, teleport["node"] == inflow["dst"], "left").select(
             "node",
-            "dangling",
             (
                 F.lit(1 - damping) * F.col("t")
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling_mass) * F.col("t"))
+                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(mass) * F.col("t"))
             ).alias("s"),
         )
+
+    for _ in range(0, MAX_ROUNDS, per_check):
+        new = scores
+        for _ in range(per_check):
+            new = one_round(new, dangling_mass)
         new = cut_lineage(new)
-        stats = new.join(scores.withColumnRenamed("s", "old"), "node").agg(
-            F.sum(F.abs(F.col("s") - F.col("old"))).alias("delta"),
-            F.sum(F.when(F.col("dangling"), F.col("s")).otherwise(F.lit(0.0))).alias("dm"),
-        ).collect()[0]
-        scores = new.select("node", "s")
+        stats = (
+            new.join(scores.withColumnRenamed("s", "old"), "node")
+            .join(teleport.select("node", "dangling"), "node")
+            .agg(
+                F.sum(F.abs(F.col("s") - F.col("old"))).alias("delta"),
+                F.sum(F.when(F.col("dangling"), F.col("s")).otherwise(F.lit(0.0))).alias("dm"),
+            )
+            .collect()[0]
+        )
+        scores = new
         dangling_mass = float(stats["dm"] or 0.0)
         if stats["delta"] is not None and stats["delta"] < tolerance:
             break

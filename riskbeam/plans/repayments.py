@@ -34,7 +34,7 @@ SELECT ID, count(*) AS due,
   count_if(paid_date IS NOT NULL AND paid_date <= DUE_DATE) AS on_time,
   count_if(paid_date IS NOT NULL AND paid_date > DUE_DATE) AS late,
   count_if(paid_date IS NULL) AS unpaid,
-  count_if(paid_date IS NOT NULL AND AMOUNT_PAID < AMOUNT_DUE) AS partial,
+  count(*) FILTER (WHERE paid_date IS NOT NULL AND AMOUNT_PAID < AMOUNT_DUE) AS partial,
   CAST(max(CASE WHEN paid_date > DUE_DATE THEN paid_date - DUE_DATE END) AS INTEGER) AS max_days_late
 FROM d GROUP BY ID
 """
