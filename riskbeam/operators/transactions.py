@@ -97,28 +97,26 @@ def rolling_debits(txns: DataFrame, days: int = 30, bucket: str = "hour") -> Dat
     Window partitions are bounded by one bucket of one customer, so no task
     holds a customer's whole history; no row is skipped or sampled.
     """
-    base = txns.select(
-        "TXN_ID",
-        "ID",
-        "CURRENCY",
-        "TXN_TS",
-        F.when(_is("DR"), F.col("AMOUNT_MINOR")).otherwise(F.lit(0)).cast("bigint").alias("w_amt"),
-        F.when(_is("DR"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("w_cnt"),
-    )
-    events = base.select(
-        "TXN_ID", "ID", "CURRENCY", "TXN_TS", F.col("TXN_TS").alias("at"), "w_amt", "w_cnt", F.lit(False).alias("probe")
-    ).unionByName(
-        base.select(
-            "TXN_ID",
-            "ID",
-            "CURRENCY",
-            "TXN_TS",
+    debit = _is("DR")
+    both = F.array(
+        F.struct(
+            F.col("TXN_TS").alias("at"),
+            F.when(debit, F.col("AMOUNT_MINOR")).otherwise(F.lit(0)).cast("bigint").alias("w_amt"),
+            F.when(debit, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("w_cnt"),
+            F.lit(False).alias("probe"),
+        ),
+        F.struct(
             (F.col("TXN_TS") - F.make_dt_interval(F.lit(days))).alias("at"),
             F.lit(0).cast("bigint").alias("w_amt"),
             F.lit(0).cast("bigint").alias("w_cnt"),
             F.lit(True).alias("probe"),
-        )
-    ).withColumn("bucket", F.date_trunc(bucket, "at"))
+        ),
+    )
+    events = (
+        txns.select("TXN_ID", "ID", "CURRENCY", "TXN_TS", F.explode(both).alias("e"))
+        .select("TXN_ID", "ID", "CURRENCY", "TXN_TS", "e.at", "e.w_amt", "e.w_cnt", "e.probe")
+        .withColumn("bucket", F.date_trunc(bucket, "at"))
+    )
     keys = ["ID", "CURRENCY", "bucket"]
     within = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     events = events.select(
