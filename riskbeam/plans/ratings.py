@@ -18,9 +18,9 @@ from riskbeam.operators import feeds as feed_ops
 from riskbeam.operators import rating as rating_ops
 from riskbeam.sources.tables import rating_feeds, read_table
 
-# Reference SQL (DuckDB) for the report, with the run stamp as a parameter.
+# Reference SQL (DuckDB) for the 37 profile columns of every rated row.
 # Spark's and DuckDB's ``trim(x, ' ')`` both strip U+0020 alone.
-CUSTOMER_RISK_RATINGS_SQL = """
+PROFILE_COLUMNS_SQL = """
 WITH acc AS (
   SELECT f.ID AS ID, f.IS_SB_ACCOUNT, f.IS_OD_ACCOUNT, f.IS_RD_ACCOUNT,
          f.FLAG_NEGATIVE_BALANCE, f.FLAG_PERSONAL_LOAN, f.FLAG_LOAN_DEFAULT,
@@ -69,17 +69,24 @@ WITH acc AS (
   LEFT JOIN customer_lob l ON c.COUNTRY_CODE = l.COUNTRY_CODE
   JOIN acc a ON c.ID = a.ID
 )
+SELECT * FROM prof
+"""
+
+# Reference SQL (DuckDB) for the labelled profiles, before the run stamp.
+CLASSIFY_RISK_SQL = f"""
 SELECT *,
   CASE WHEN FLAG_LOAN_DEFAULT = 'Y' THEN 'High'
        WHEN CUSTOMER_COUNTRY_OF_BUSINESS IN ('LIBYA', 'HAITI', 'CHAD') THEN 'High'
        WHEN abs(TRY_CAST(AGE_IN_YEARS AS DOUBLE)) > 60 AND FLAG_LOAN_DEFAULT <> 'Y' THEN 'Medium'
-       ELSE 'Low' END AS ratings,
-  '{upd_ts}' AS upd_ts
-FROM prof
+       ELSE 'Low' END AS ratings
+FROM ({PROFILE_COLUMNS_SQL}) p
 """
 
+# Reference SQL (DuckDB) for the report, with the run stamp as a parameter.
+CUSTOMER_RISK_RATINGS_SQL = f"SELECT *, '{{upd_ts}}' AS upd_ts FROM ({CLASSIFY_RISK_SQL}) r"
+
 # The report's rows without the run stamp, for summaries built on it.
-RATED_ROWS_SQL = CUSTOMER_RISK_RATINGS_SQL.replace("'{upd_ts}'", "''")
+RATED_ROWS_SQL = CLASSIFY_RISK_SQL
 
 # The four rule predicates over the report's text columns, as SQL select items.
 RULE_PREDICATES_SQL = """
