@@ -26,9 +26,16 @@ def _configured_dir(spark: SparkSession) -> str | None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up locally only when unset."""
+    """The session's shared checkpoint folder.
+
+    A local-mode session without one (a laptop or a test) gets a fresh local
+    folder. On a cluster a folder on one machine would be invisible to the
+    executors, so the setting is required there.
+    """
     current = _configured_dir(spark)
     if current is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskbeam-checkpoints-"))
         current = _configured_dir(spark)
     return current
