@@ -15,7 +15,10 @@ from riskbeam.operators import kyc
 from riskbeam.operators import rating as rating_ops
 from riskbeam.operators import repayments as rp
 from riskbeam.operators import transactions as tx
-from riskbeam.plans.repayments import DEFAULT_AS_OF
+from riskbeam.plans.kyc import KYC_LATEST_REVIEW_SQL
+from riskbeam.plans.ratings import RATED_ROWS_SQL
+from riskbeam.plans.repayments import DEFAULT_AS_OF, LATE_REPAYMENT_SUMMARY_SQL, LOANS_PER_CUSTOMER_SQL
+from riskbeam.plans.transactions import STRUCTURING_ALERTS_SQL, TXN_DEDUP_SQL
 from riskbeam.sources import versioned
 from riskbeam.sources.filesystem import FileSystem
 from riskbeam.sources.storage import join_path, new_work_dir
@@ -61,6 +64,27 @@ FROM ch WHERE OP <> 'D'
 """
 
 
+# Reference SQL (DuckDB): the wide customer profile at the default reference date.
+CUSTOMER_360_SQL = f"""
+WITH ids AS (SELECT DISTINCT ID FROM customer_details WHERE ID IS NOT NULL),
+r AS (SELECT TRY_CAST(ID AS BIGINT) AS ID,
+        max(CASE ratings WHEN 'High' THEN 3 WHEN 'Medium' THEN 2 WHEN 'Low' THEN 1 END) AS sev
+      FROM ({RATED_ROWS_SQL}) q GROUP BY 1),
+k AS ({KYC_LATEST_REVIEW_SQL}),
+lp AS ({LOANS_PER_CUSTOMER_SQL}),
+ls AS ({LATE_REPAYMENT_SUMMARY_SQL}),
+t AS (SELECT ID, count(*) AS txns, count(DISTINCT CURRENCY) AS currencies FROM ({TXN_DEDUP_SQL}) d GROUP BY ID),
+s AS (SELECT ID, count(*) AS structuring_days FROM ({STRUCTURING_ALERTS_SQL}) a GROUP BY ID)
+SELECT ids.ID,
+  CASE r.sev WHEN 3 THEN 'High' WHEN 2 THEN 'Medium' WHEN 1 THEN 'Low' END AS worst_rating,
+  k.kyc_rating, coalesce(lp.loans, 0) AS loans, coalesce(ls.late, 0) AS late, coalesce(ls.unpaid, 0) AS unpaid,
+  coalesce(t.txns, 0) AS txns, coalesce(t.currencies, 0) AS currencies,
+  coalesce(s.structuring_days, 0) AS structuring_days
+FROM ids LEFT JOIN r ON ids.ID = r.ID LEFT JOIN k ON ids.ID = k.ID LEFT JOIN lp ON ids.ID = lp.ID
+  LEFT JOIN ls ON ids.ID = ls.ID LEFT JOIN t ON ids.ID = t.ID LEFT JOIN s ON ids.ID = s.ID
+"""
+
+
 def _base_and_changes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "customer_details"), read_table(spark, tables_dir, "customer_updates")
 

@@ -11,11 +11,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskbeam.functions.rules import DEFAULT_AGE_LIMIT, DEFAULT_RISK_COUNTRIES, standard_rules
 from riskbeam.functions.text import trim_columns as trim_all
 from riskbeam.operators import feeds as feed_ops
 from riskbeam.operators import rating as rating_ops
+from riskbeam.schemas import BUSINESS_SCHEMA, CUSTOMER_SCHEMA
 from riskbeam.sources.tables import rating_feeds, read_table
 
 # Reference SQL (DuckDB) for the 37 profile columns of every rated row.
@@ -126,6 +128,46 @@ FROM loan_balances b LEFT JOIN loan_details f ON b.ID = f.ID
 """
 
 
+def _trimmed_select(table: str, columns: list[tuple[str, bool]]) -> str:
+    items = ", ".join(
+        f"trim(CAST({c} AS VARCHAR), ' ') AS {c}" if text else f"CAST({c} AS VARCHAR) AS {c}" for c, text in columns
+    )
+    return f"SELECT {items} FROM {table}"
+
+
+_CUSTOMER_TEXT = [(f.name, isinstance(f.dataType, T.StringType)) for f in CUSTOMER_SCHEMA.fields]
+_BUSINESS_TEXT = [(f.name, isinstance(f.dataType, T.StringType)) for f in BUSINESS_SCHEMA.fields]
+
+# Reference SQL (DuckDB): the cleaned customer feed.
+CUSTOMER_FEED_SQL = _trimmed_select("customer_details", _CUSTOMER_TEXT)
+
+# Reference SQL (DuckDB): the cleaned business lookup.
+BUSINESS_FEED_SQL = _trimmed_select("customer_lob", _BUSINESS_TEXT)
+
+# Reference SQL (DuckDB): the cleaned accounts table.
+ACCOUNT_FEED_SQL = """
+SELECT CAST(f.ID AS VARCHAR) AS ID,
+  trim(f.IS_SB_ACCOUNT, ' ') AS IS_SB_ACCOUNT, trim(f.IS_OD_ACCOUNT, ' ') AS IS_OD_ACCOUNT,
+  trim(f.IS_RD_ACCOUNT, ' ') AS IS_RD_ACCOUNT, trim(f.FLAG_NEGATIVE_BALANCE, ' ') AS FLAG_NEGATIVE_BALANCE,
+  trim(f.FLAG_PERSONAL_LOAN, ' ') AS FLAG_PERSONAL_LOAN, trim(f.FLAG_LOAN_DEFAULT, ' ') AS FLAG_LOAN_DEFAULT,
+  CAST(b.FD_AMT AS VARCHAR) AS FD_AMT, CAST(b.RD_BALANCE AS VARCHAR) AS RD_BALANCE,
+  CAST(b.SB_CURRENT_BALANCE AS VARCHAR) AS SB_CURRENT_BALANCE, CAST(b.SB_QUARTELY_BALANCE AS VARCHAR) AS SB_QUARTELY_BALANCE,
+  CAST(b.OD_CURRENT_OUTSTANDING AS VARCHAR) AS OD_CURRENT_OUTSTANDING, CAST(b.OD_LIMIT AS VARCHAR) AS OD_LIMIT,
+  CAST(b.PERSONAL_LOAN_BALANCE AS VARCHAR) AS PERSONAL_LOAN_BALANCE
+FROM loan_balances b LEFT JOIN loan_details f ON b.ID = f.ID
+"""
+
+# Reference SQL (DuckDB): the KYC review table as cleaned text.
+TRIM_REVIEW_COLUMNS_SQL = _trimmed_select(
+    "kyc_reviews",
+    [("REVIEW_ID", False), ("ID", False), ("REVIEW_TS", True), ("KYC_RATING", True), ("PEP_FLAG", True),
+     ("SANCTIONS_HIT", True), ("DOC_STATUS", True), ("NOTES", True)],
+)
+
+# Reference SQL (DuckDB): the flags feed with a run stamp, given as a parameter.
+STAMP_RUN_SQL = "SELECT *, '{upd_ts}' AS upd_ts FROM loan_details"
+
+
 def customer_risk_ratings(spark: SparkSession, tables_dir: str, run_ts: datetime | str | None = None) -> DataFrame:
     """Rate every customer present in both account feeds; the 39-column text report."""
     customers, business, flags, balances = rating_feeds(spark, tables_dir)
