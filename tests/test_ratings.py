@@ -149,3 +149,18 @@ def test_trim_is_idempotent_and_only_spaces(spark, small_dir):
     assert_same_rows(rows_of_spark(df), rows_of_spark(trim_columns(df)))
     odd = spark.createDataFrame([(" a ",), ("\tb\u00a0 ",), ("",), (None,)], "x string")
     assert [r["x"] for r in trim_columns(odd).collect()] == ["a", "\tb\u00a0", "", None]
+
+
+def test_broadcast_only_when_bounded(spark):
+    from riskbeam.operators.joins import broadcast_if_small
+
+    small = spark.range(10).toDF("k")
+    big = spark.range(1000).toDF("k")
+    probe = spark.range(100).toDF("k")
+
+    def planned(df):
+        return probe.join(df, "k")._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "broadcast" in planned(broadcast_if_small(small, max_rows=100)).lower()
+    assert "broadcast" not in planned(broadcast_if_small(big, max_rows=100)).lower()
+    assert "broadcast" not in planned(broadcast_if_small(small, max_rows=100, max_bytes=5)).lower()
