@@ -275,3 +275,20 @@ def late_arrivals(txns: DataFrame, late_after: timedelta = timedelta(days=1)) ->
         F.count_if(delay_us > F.lit(limit_us)).alias("late_rows"),
         F.floor(F.max(delay_us) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
     )
+
+
+def risk_country_share(txns: DataFrame, business: DataFrame) -> DataFrame:
+    """Per customer and currency: total flows and the part with high-risk-country counterparties."""
+    codes = risky_codes(business).select("__code", F.lit(True).alias("__risky"))
+    t = txns.join(codes, txns["COUNTERPARTY_COUNTRY_CODE"] == codes["__code"], "left")
+    risky = F.col("__risky").isNotNull()
+    out = t.groupBy("ID", "CURRENCY").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum("AMOUNT_MINOR").cast("bigint").alias("total_minor"),
+        F.count_if(risky).alias("risk_country_txns"),
+        _sum_if(risky).alias("risk_country_minor"),
+    )
+    return out.withColumn(
+        "risk_country_share",
+        F.when(F.col("total_minor") > 0, F.col("risk_country_minor") / F.col("total_minor")).otherwise(F.lit(0.0)),
+    )

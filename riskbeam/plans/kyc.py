@@ -99,3 +99,23 @@ l AS ({KYC_LATEST_REVIEW_SQL})
 SELECT r.ID, r.ratings, l.kyc_rating FROM r JOIN l ON r.ID = l.ID
 WHERE (r.ratings = 'Low' AND l.kyc_rating = 'HIGH') OR (r.ratings = 'High' AND l.kyc_rating = 'LOW')
 """
+
+
+# Reference SQL (DuckDB): reviews falling due per month and whether they were redone.
+KYC_REVIEW_BACKLOG_SQL = f"""
+WITH r AS (SELECT ID, REVIEW_ID, {_REVIEW_TS_SQL} AS ts FROM kyc_reviews),
+d AS (
+  SELECT CAST(ts + INTERVAL 12 MONTH AS TIMESTAMP) AS due_ts,
+    lead(ts) OVER (PARTITION BY ID ORDER BY ts, REVIEW_ID) AS next_ts
+  FROM r WHERE ts IS NOT NULL AND ID IS NOT NULL
+)
+SELECT CAST(date_trunc('month', due_ts) AS DATE) AS due_month, count(*) AS reviews_due,
+  count(*) FILTER (WHERE next_ts <= due_ts) AS on_time, count(*) FILTER (WHERE next_ts > due_ts) AS late,
+  count(*) FILTER (WHERE next_ts IS NULL) AS not_done
+FROM d GROUP BY ALL
+"""
+
+
+def kyc_review_backlog(spark: SparkSession, tables_dir: str, period_months: int = DEFAULT_REVIEW_MONTHS) -> DataFrame:
+    """Reviews falling due per month, and how many were redone on time, late or not yet."""
+    return kyc.review_backlog(read_table(spark, tables_dir, "kyc_reviews"), period_months)

@@ -193,3 +193,21 @@ def dormant_accounts(
 def late_arrival_report(spark: SparkSession, tables_dir: str, late_after: timedelta = timedelta(days=1)) -> DataFrame:
     """Per transaction day, how many rows arrived late and the worst delay."""
     return tx.late_arrivals(read_table(spark, tables_dir, "account_txns"), late_after)
+
+
+# Reference SQL (DuckDB): flows with high-risk-country counterparties per customer and currency.
+RISK_COUNTRY_SHARE_SQL = f"""
+SELECT ID, CURRENCY, count(*) AS txns, sum(AMOUNT_MINOR) AS total_minor,
+  count(r.code) AS risk_country_txns,
+  CAST(coalesce(sum(CASE WHEN r.code IS NOT NULL THEN AMOUNT_MINOR END), 0) AS BIGINT) AS risk_country_minor,
+  CASE WHEN sum(AMOUNT_MINOR) > 0
+       THEN coalesce(sum(CASE WHEN r.code IS NOT NULL THEN AMOUNT_MINOR END), 0) / sum(AMOUNT_MINOR)
+       ELSE 0.0 END AS risk_country_share
+FROM {_DEDUP} d LEFT JOIN {_RISKY} r ON d.COUNTERPARTY_COUNTRY_CODE = r.code
+GROUP BY ID, CURRENCY
+"""
+
+
+def risk_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's flows per currency and the share going to or from high-risk countries."""
+    return tx.risk_country_share(_dedup(spark, tables_dir), read_table(spark, tables_dir, "customer_lob"))

@@ -70,6 +70,8 @@ CASES = [
     (T.late_arrival_report, T.LATE_ARRIVAL_REPORT_SQL),
     (C.customer_history_scd2, C.CUSTOMER_HISTORY_SCD2_SQL),
     (C.customer_360, C.CUSTOMER_360_SQL),
+    (K.kyc_review_backlog, K.KYC_REVIEW_BACKLOG_SQL),
+    (T.risk_country_share, T.RISK_COUNTRY_SHARE_SQL),
 ]
 
 
