@@ -164,3 +164,22 @@ def test_broadcast_only_when_bounded(spark):
     assert "broadcast" in planned(broadcast_if_small(small, max_rows=100)).lower()
     assert "broadcast" not in planned(broadcast_if_small(big, max_rows=100)).lower()
     assert "broadcast" not in planned(broadcast_if_small(small, max_rows=100, max_bytes=5)).lower()
+
+
+def test_same_results_with_ansi_on_and_off(spark):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            results.append((
+                rows_of_spark(R.customer_risk_ratings(spark, tables, run_ts=STAMP)),
+                rows_of_spark(R.rating_rule_flags(spark, tables)),
+            ))
+        assert_same_rows(results[0][0], results[1][0])
+        assert_same_rows(results[0][1], results[1][1])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
