@@ -66,7 +66,9 @@ def customer_profiles(
 ) -> DataFrame:
     """The 37 profile columns as cleaned text, one row per matching triple."""
     e = enrich_customers(customers, business, broadcast_rows).alias("e")
-    a = raw_accounts(balances, flags).alias("a")
+    # A balances row with a null ID gets no flags and so no account ID: it can
+    # never be rated, and dropping it at the scan keeps it out of the shuffle.
+    a = raw_accounts(balances.filter(F.col("ID").isNotNull()), flags).alias("a")
     ek, ak = key_pair(e, "ID", a, "ID")
     joined = e.join(a, ek == ak, "inner").select(
         *[F.col(f"e.{n}") for n in PROFILE_COLUMNS[:24]],
