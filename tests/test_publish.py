@@ -102,3 +102,29 @@ def test_sql_over_feeds_sees_cleaned_views(spark, small_dir):
     n = sql.sql_over_feeds(spark, small_dir, "SELECT count(*) AS n FROM customer_details").collect()[0]["n"]
     assert n == read_table(spark, small_dir, "customer_details").count()
     assert sql.sql_over_feeds(spark, small_dir).count() > 0
+
+
+@pytest.mark.parametrize("failing_call", [1, 2])
+def test_failed_rename_recovers_on_rerun(spark, scratch, monkeypatch, failing_call):
+    from riskbeam.sources.filesystem import FileSystem
+
+    out = os.path.join(scratch, "report")
+    publish.publish_snapshot(_report(spark, 1), out, "r1")
+    publish.publish_snapshot(_report(spark, 2), out, "r2")
+    real = FileSystem.rename
+    calls = {"n": 0}
+
+    def flaky(self, src, dst):
+        if src.endswith("_bkp") or dst.endswith("_archive") or "_archive/" in dst:
+            return real(self, src, dst)
+        calls["n"] += 1
+        if calls["n"] == failing_call:
+            raise OSError("rename failed")
+        return real(self, src, dst)
+
+    monkeypatch.setattr(FileSystem, "rename", flaky)
+    with pytest.raises(OSError):
+        publish.publish_snapshot(_report(spark, 3), out, "r3")
+    monkeypatch.setattr(FileSystem, "rename", real)
+    publish.publish_snapshot(_report(spark, 3), out, "r3")
+    assert _read(spark, out) == [("3", "run3")] and _read(spark, out + "_bkp") == [("2", "run2")]
