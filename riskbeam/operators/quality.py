@@ -25,43 +25,50 @@ def _quoted(name: str) -> Column:
 def column_profile(df: DataFrame, feed: str) -> DataFrame:
     """One row per column: rows, nulls, padded, blank and distinct values.
 
-    A single aggregation pass computes every statistic of every column; the
-    one-row result is then unpivoted into one row per column.
+    Every row is unpivoted into (column, value) pairs and counted per distinct
+    pair, with partial aggregation on each executor; a second, small
+    aggregation folds the pairs into one row per column. Values are compared
+    as given: text as is, numbers through their exact text form (with -0.0
+    read as 0.0, as numeric equality has it).
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, field in enumerate(df.schema.fields):
+    items = []
+    for field in df.schema.fields:
         c = _quoted(field.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.startswith(" ") | c.endswith(" ")).alias(f"p{i}"))
-            aggs.append(F.count_if(F.trim(c) == "").alias(f"b{i}"))
+            value = c
+            padded = F.coalesce(c.startswith(" ") | c.endswith(" "), F.lit(False))
+            blank = F.coalesce(F.trim(c) == "", F.lit(False))
         else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"p{i}"))
-            aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-    stats = df.agg(*aggs)
-    per_column = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(field.name).alias("column_name"),
-                    F.col(f"n{i}").cast("bigint").alias("nulls"),
-                    F.col(f"p{i}").cast("bigint").alias("padded"),
-                    F.col(f"b{i}").cast("bigint").alias("blank"),
-                    F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                )
-                for i, field in enumerate(df.schema.fields)
-            ]
+            if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+                c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+            value = c.cast("string")
+            padded = blank = F.lit(False)
+        items.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                value.alias("value"),
+                padded.alias("padded"),
+                blank.alias("blank"),
+            )
         )
-    ).alias("s")
-    return stats.select(F.col("__rows").alias("rows"), per_column).select(
+    pairs = df.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    per_value = pairs.groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("padded").alias("p"), F.count_if("blank").alias("b")
+    )
+    stats = per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).alias("nulls"),
+        F.sum("p").alias("padded"),
+        F.sum("b").alias("blank"),
+        F.count("value").alias("distinct_values"),
+    )
+    # Every column gets its row, with zeros, even when the table is empty.
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    counts = ["rows", "nulls", "padded", "blank", "distinct_values"]
+    return F.broadcast(names).join(stats, "column_name", "left").select(
         F.lit(feed).alias("feed"),
-        "s.column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        "s.nulls",
-        "s.padded",
-        "s.blank",
-        "s.distinct_values",
+        "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
     )
 
 

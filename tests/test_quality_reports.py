@@ -68,3 +68,14 @@ def test_income_band_shares_sum_to_one(spark, small_dir):
     for r in rows:
         sums[r["band_start"]] = sums.get(r["band_start"], 0) + r["share"]
     assert all(abs(v - 1) < 1e-9 for v in sums.values())
+
+
+def test_profile_of_empty_table_has_every_column(spark):
+    from riskbeam.operators.quality import column_profile
+
+    empty = spark.createDataFrame([], "ID bigint, NAME string")
+    rows = {r["column_name"]: tuple(r)[2:] for r in column_profile(empty, "t").collect()}
+    assert rows == {"ID": (0, 0, 0, 0, 0), "NAME": (0, 0, 0, 0, 0)}
+    odd = spark.createDataFrame([(1, " a"), (1, "a"), (None, " "), (2, None)], "ID bigint, NAME string")
+    rows = {r["column_name"]: tuple(r)[2:] for r in column_profile(odd, "t").collect()}
+    assert rows == {"ID": (4, 1, 0, 0, 2), "NAME": (4, 1, 2, 1, 3)}
