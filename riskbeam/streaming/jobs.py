@@ -109,6 +109,11 @@ def run_structuring_alerts(spark: SparkSession, source: DataFrame, work_dir: str
 def windowed_counts(txns: DataFrame, watermark: str = "1 day", window: str = "1 hour") -> DataFrame:
     """Hourly windows closed by an event-time watermark; rows later than it are dropped.
 
+    A window is emitted once the watermark (latest event time seen minus
+    ``watermark``) passes its end. Spark applies the watermark to arriving
+    rows one micro-batch after it advances, so a row is dropped once that
+    lagging watermark has passed it.
+
     Streaming watermarks need a ``timestamp`` column, so the transaction time
     is read in the session time zone (pin it to UTC) for the event clock and
     turned back into wall-clock times in the output.
