@@ -58,3 +58,24 @@ def test_extended_rating_keeps_standard_labels(spark, small_dir):
         assert order[r["extended_ratings"]] >= order[r["ratings"]]
         if not r["extra_factors"]:
             assert r["extended_ratings"] == r["ratings"]
+
+
+def test_anomaly_scores_brute_force(spark, small_dir):
+    import math
+    import statistics
+
+    txns = read_table(spark, small_dir, "account_txns").dropDuplicates(["TXN_ID"]).collect()
+    groups = {}
+    for r in txns:
+        key = (r["ID"], r["CURRENCY"], r["DIRECTION"].strip(" ").upper())
+        groups.setdefault(key, []).append(math.log1p(max(r["AMOUNT_MINOR"], 0)))
+    expected = {}
+    for r in txns:
+        key = (r["ID"], r["CURRENCY"], r["DIRECTION"].strip(" ").upper())
+        xs = groups[key]
+        x = math.log1p(max(r["AMOUNT_MINOR"], 0))
+        sd = statistics.stdev(xs) if len(xs) >= 2 else 0.0
+        expected[r["TXN_ID"]] = abs((x - statistics.fmean(xs)) / sd) if sd > 0 else 0.0
+    got = {r["TXN_ID"]: r["anomaly_score"] for r in M.txn_anomaly_scores(spark, small_dir).collect()}
+    assert set(got) == set(expected)
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
