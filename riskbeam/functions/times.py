@@ -36,6 +36,15 @@ def compact_time(c: str | Column) -> Column:
     return F.when(raw.rlike(r"^[0-9]{1,12}$"), stamp)
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal with exactly the given wall-clock time.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def review_text(ts: str | Column) -> Column:
     return F.date_format(col_of(ts), REVIEW_TEXT_PATTERN)
 

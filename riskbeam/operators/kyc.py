@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbeam.functions.text import clean_text
-from riskbeam.functions.times import compact_time, review_text
+from riskbeam.functions.times import compact_time, ntz_literal, review_text
 
 
 def normalize_review_times(reviews: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def overdue_reviews(customers: DataFrame, reviews: DataFrame, as_of: datetime, m
     )
     ids = customers.select("ID").filter(F.col("ID").isNotNull()).distinct()
     return ids.join(last, "ID", "left").filter(
-        F.col("last_review_ts").isNull() | (F.col("last_review_ts") < F.lit(cutoff).cast("timestamp_ntz"))
+        F.col("last_review_ts").isNull() | (F.col("last_review_ts") < ntz_literal(cutoff))
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskbeam.functions.rules import DEFAULT_RISK_COUNTRIES
 from riskbeam.functions.text import clean_text, strip_spaces
+from riskbeam.functions.times import ntz_literal
 from riskbeam.operators.joins import broadcast_if_small
 
 TXN_COLUMNS = [
@@ -258,12 +259,12 @@ def dormant(flags: DataFrame, txns: DataFrame, as_of: datetime, days: int) -> Da
     savers = flags.filter((clean_text("IS_SB_ACCOUNT") == "Y") & F.col("ID").isNotNull()).select("ID").distinct()
     ts = F.col("TXN_TS")
     activity = (
-        txns.filter(ts < F.lit(as_of).cast("timestamp_ntz"))
+        txns.filter(ts < ntz_literal(as_of))
         .groupBy("ID")
         .agg(F.max("TXN_TS").alias("last_txn_ts"))
     )
     j = savers.join(activity, "ID", "left")
-    return j.filter(F.col("last_txn_ts").isNull() | (F.col("last_txn_ts") < F.lit(start).cast("timestamp_ntz")))
+    return j.filter(F.col("last_txn_ts").isNull() | (F.col("last_txn_ts") < ntz_literal(start)))
 
 
 def late_arrivals(txns: DataFrame, late_after: timedelta = timedelta(days=1)) -> DataFrame:
