@@ -106,14 +106,19 @@ def personalized_pagerank(
     n_seeds = seed_ids.count()
     if n_seeds == 0:
         return spark.createDataFrame([], "ID bigint, score double")
+    # Node tables and edges are hash-partitioned alike on the node id (and
+    # checkpoints keep that partitioning), so a round shuffles only the
+    # per-destination sums.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     teleport = nodes.join(seed_ids.withColumn("t", F.lit(1.0 / n_seeds)), "node", "left").select(
         "node", "dangling", F.coalesce("t", F.lit(0.0)).alias("t")
     )
-    teleport = cut_lineage(teleport)
+    teleport = cut_lineage(teleport.repartition(parts, "node"))
     moves = cut_lineage(
         directed.join(out_weight, "src")
         .filter(F.col("total") > 0)
         .select("src", "dst", (F.col("weight") / F.col("total")).alias("p"))
+        .repartition(parts, "src")
     )
     scores = cut_lineage(teleport.select("node", F.col("t").alias("s")))
     start = teleport.agg(
@@ -142,15 +147,13 @@ def personalized_pagerank(
         for _ in range(per_check):
             new = one_round(new, dangling_mass)
         new = cut_lineage(new)
-        stats = (
-            new.join(scores.withColumnRenamed("s", "old"), "node")
-            .join(teleport.select("node", "dangling"), "node")
-            .agg(
-                F.sum(F.abs(F.col("s") - F.col("old"))).alias("delta"),
-                F.sum(F.when(F.col("dangling"), F.col("s")).otherwise(F.lit(0.0))).alias("dm"),
-            )
-            .collect()[0]
-        )
+        compared = new.join(scores.withColumnRenamed("s", "old"), "node")
+        if start["n"]:
+            compared = compared.join(teleport.select("node", "dangling"), "node")
+            mass = F.sum(F.when(F.col("dangling"), F.col("s")).otherwise(F.lit(0.0)))
+        else:
+            mass = F.lit(0.0)
+        stats = compared.agg(F.sum(F.abs(F.col("s") - F.col("old"))).alias("delta"), mass.alias("dm")).collect()[0]
         scores = new
         dangling_mass = float(stats["dm"] or 0.0)
         if stats["delta"] is not None and stats["delta"] < tolerance:
