@@ -56,10 +56,6 @@ def senior_age(age_limit: float = DEFAULT_AGE_LIMIT) -> Column:
     return (F.abs(age) > F.lit(float(age_limit))) & (strip_spaces("FLAG_LOAN_DEFAULT") != F.lit("Y"))
 
 
-def _amount(name: str) -> Column:
-    return as_number(name)
-
-
 def asset_cover() -> Column:
     """R4: assets minus debts exceed the personal loan balance.
 
@@ -68,9 +64,9 @@ def asset_cover() -> Column:
     never changes a rating on its own; it is kept for audit and so that its
     label can be configured.
     """
-    assets = _amount("FD_AMT") + _amount("SB_CURRENT_BALANCE") + _amount("RD_BALANCE")
-    debts = _amount("PERSONAL_LOAN_BALANCE") + _amount("OD_CURRENT_OUTSTANDING")
-    return (assets - debts) > _amount("PERSONAL_LOAN_BALANCE")
+    assets = as_number("FD_AMT") + as_number("SB_CURRENT_BALANCE") + as_number("RD_BALANCE")
+    debts = as_number("PERSONAL_LOAN_BALANCE") + as_number("OD_CURRENT_OUTSTANDING")
+    return (assets - debts) > as_number("PERSONAL_LOAN_BALANCE")
 
 
 def standard_rules(
