@@ -10,9 +10,10 @@ tombstones so an older update can never revive a deleted customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskbeam.operators.ordering import next_and_running
 from riskbeam.schemas import CUSTOMER_COLUMNS
 
 VALID_OPS = ("I", "U", "D")
@@ -78,15 +79,13 @@ def history(customers: DataFrame, changes: DataFrame) -> DataFrame:
 
     Version 0 is each distinct base row; each I or U change is the next
     version from its CHANGE_TS; a version ends at the customer's next change
-    of any kind. The window runs per customer over its changes only, which
-    are few per customer.
+    of any kind. Next-change times and version numbers come from
+    ``next_and_running``, so even a customer with an enormous change history
+    is split across tasks by day.
     """
-    c = change_state(changes)
-    order = Window.partitionBy("ID").orderBy("_change_ts", "_change_id")
-    c = c.select(
-        "*",
-        F.lead("_change_ts").over(order).alias("valid_to"),
-        F.sum(F.when(F.col("_op") != "D", 1).otherwise(0)).over(order).alias("version"),
+    c = change_state(changes).withColumn("__is_version", F.when(F.col("_op") != "D", 1).otherwise(0))
+    c = next_and_running(
+        c, ["ID"], "_change_ts", "_change_id", weight="__is_version", next_name="valid_to", running_name="version"
     )
     per_id = c.groupBy("ID").agg(
         F.min(F.struct("_change_ts", "_change_id")).alias("first"),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.functions.text import clean_text
 from riskbeam.functions.times import compact_time, ntz_literal, review_text
+from riskbeam.operators.ordering import next_and_running
 
 
 def normalize_review_times(reviews: DataFrame) -> DataFrame:
@@ -97,18 +98,16 @@ def rating_disagreements(report: DataFrame, latest: DataFrame) -> DataFrame:
 def review_backlog(reviews: DataFrame, period_months: int = 12) -> DataFrame:
     """Per month in which reviews fall due: how many were redone on time, late or not yet.
 
-    Every readable review makes the next one due ``period_months`` later. The
-    customer's next readable review (a window over that customer's reviews,
-    which are few) decides whether the due review was on time, late or is
-    still missing.
+    Every readable review makes the next one due ``period_months`` later.
+    The customer's next readable review decides whether the due review was
+    on time, late or is still missing; it is found per customer and month
+    bucket, so no task holds a whole customer's history.
     """
     readable = reviews.select("ID", "REVIEW_ID", compact_time("REVIEW_TS").alias("ts")).filter(
         F.col("ts").isNotNull() & F.col("ID").isNotNull()
     )
-    order = Window.partitionBy("ID").orderBy("ts", "REVIEW_ID")
-    due = readable.select(
-        F.add_months(F.col("ts"), period_months).cast("timestamp_ntz").alias("due_ts"),
-        F.lead("ts").over(order).alias("next_ts"),
+    due = next_and_running(readable, ["ID"], "ts", "REVIEW_ID", next_name="next_ts", unit="month").select(
+        F.add_months(F.col("ts"), period_months).cast("timestamp_ntz").alias("due_ts"), "next_ts"
     )
     return due.groupBy(F.trunc(F.to_date("due_ts"), "month").alias("due_month")).agg(
         F.count(F.lit(1)).alias("reviews_due"),
