@@ -43,7 +43,7 @@ def test_configurable_defaults_equal_standard(spark, small_dir):
     assert "Medium" not in labels
 
 
-# Edge cases: flag, country, age and amounts as delivered (before cleaning),
+# Edge cases, made up for the test: flag, country, age and amounts as delivered (before cleaning),
 # with the expected asset-cover value and label.
 RULE_CASES = [
     ("Y", "PERU", "-70", "100", "0", True, "High"),
@@ -183,3 +183,19 @@ def test_same_results_with_ansi_on_and_off(spark):
         assert_same_rows(results[0][1], results[1][1])
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_each_large_feed_is_shuffled_once(spark, small_dir):
+    # With size-based broadcasting off, the plan a large deployment gets: the
+    # three large feeds are hash-partitioned on ID once each and both joins
+    # reuse that partitioning; the business lookup is broadcast by its check.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = R.customer_risk_ratings(spark, small_dir, run_ts=STAMP)
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning(ID") == 3
+    assert plan.count("BroadcastExchange") == 1
