@@ -116,3 +116,25 @@ def test_sketches_within_bounds(spark, small_dir):
     total = sum(counts.values())
     assert {c for c, f in counts.items() if f >= 0.01 * total} <= set(hh)
     assert all(counts[c] >= 0.9 * 0.01 * total and abs(hh[c] - counts[c]) <= 0.001 * total for c in hh)
+
+
+def test_structuring_rings_brute_force(spark):
+    import os
+
+    from riskbeam.operators import transactions as tx
+    from riskbeam.sources.tables import read_table
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = {r["group_id"]: (r["group_size"], r["alerting_members"], r["alert_days"])
+           for r in N.structuring_rings(spark, tables, min_members=1).collect()}
+    groups = {r["ID"]: (r["group_id"], r["group_size"]) for r in N.linked_customer_groups(spark, tables).collect()}
+    alerts = defaultdict(int)
+    for r in tx.structuring(tx.dedup(read_table(spark, tables, "account_txns"))).collect():
+        alerts[r["ID"]] += 1
+    expected = {}
+    for cid, days in alerts.items():
+        if cid in groups:
+            gid, size = groups[cid]
+            _, members, total = expected.get(gid, (size, 0, 0))
+            expected[gid] = (size, members + 1, total + days)
+    assert got == expected
