@@ -128,3 +128,20 @@ def test_failed_rename_recovers_on_rerun(spark, scratch, monkeypatch, failing_ca
     monkeypatch.setattr(FileSystem, "rename", real)
     publish.publish_snapshot(_report(spark, 3), out, "r3")
     assert _read(spark, out) == [("3", "run3")] and _read(spark, out + "_bkp") == [("2", "run2")]
+
+
+def test_command_line_entry_publishes(spark, small_dir, scratch):
+    paths = {}
+    for name in ["customer_details", "customer_lob", "loan_details", "loan_balances"]:
+        paths[name] = os.path.join(scratch, name)
+        write_table(read_table(spark, small_dir, name), paths[name])
+    out = os.path.join(scratch, "out")
+    publishing.main([
+        f"customers={paths['customer_details']}", f"business={paths['customer_lob']}",
+        f"flags={paths['loan_details']}", f"balances={paths['loan_balances']}",
+        f"output={out}", "run_ts=2024-01-01 00:00:00",
+    ])
+    report = publishing.read_report(spark, out)
+    expected = ratings.customer_risk_ratings(spark, small_dir, run_ts="2024-01-01 00:00:00")
+    assert report.count() == expected.count()
+    assert {r["upd_ts"] for r in report.select("upd_ts").distinct().collect()} == {"2024-01-01 00:00:00"}
