@@ -43,10 +43,9 @@ def counts_by(report: DataFrame, column: str, with_customers: bool = False) -> D
 def income_band_mix(report: DataFrame, width: float = 50000) -> DataFrame:
     """Label mix per income band of ``width``; shares of a band sum to 1."""
     income = as_number("AMT_INCOME_TOTAL")
-    band = F.when(
-        income.isNotNull() & ~F.isnan(income),
-        (F.floor(income / F.lit(float(width))) * F.lit(width)).cast("bigint"),
-    )
+    finite = income.isNotNull() & ~F.isnan(income) & (F.abs(income) != F.lit(float("inf")))
+    step = int(width) if float(width).is_integer() else float(width)
+    band = F.when(finite, F.try_multiply(F.floor(income / F.lit(float(width))), F.lit(step)).cast("bigint"))
     counts = report.select(band.alias("band_start"), "ratings").groupBy("band_start", "ratings").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows")
     )
