@@ -213,7 +213,7 @@ def pass_through(daily: DataFrame, min_credit_minor: int, ratio: float = 0.9) ->
         "CURRENCY",
         "credit_minor",
         "debit_minor",
-        (F.col("debit_minor") / F.col("credit_minor")).alias("out_share"),
+        F.try_divide(F.col("debit_minor"), F.col("credit_minor")).alias("out_share"),
     )
 
 
