@@ -102,7 +102,9 @@ def personalized_pagerank(
     )
     out_weight = directed.groupBy("src").agg(F.sum("weight").alias("total"))
     nodes = out_weight.select(F.col("src").alias("node"), (F.col("total") <= 0).alias("dangling"))
-    seed_ids = seeds.select(F.col("ID").alias("node")).distinct().join(nodes.select("node"), "node", "left_semi")
+    seed_ids = cut_lineage(
+        seeds.select(F.col("ID").alias("node")).distinct().join(nodes.select("node"), "node", "left_semi")
+    )
     n_seeds = seed_ids.count()
     if n_seeds == 0:
         return spark.createDataFrame([], "ID bigint, score double")
