@@ -16,6 +16,7 @@ from riskbeam.functions.text import trim_columns
 from riskbeam.operators import rating as rating_ops
 from riskbeam.operators.joins import broadcast_if_small, key_pair
 from riskbeam.plans.publishing import read_report
+from riskbeam.plans.ratings import PROFILE_COLUMNS_SQL
 from riskbeam.schemas import BUSINESS_COLUMNS
 from riskbeam.sources import versioned
 from riskbeam.sources.publish import write_table
@@ -41,6 +42,30 @@ SELECT COUNTRY_CODE, CUSTOMER_COUNTRY_OF_BUSINESS,
 FROM customer_lob
 """
 
+# Reference SQL (DuckDB): customers with their business profile as cleaned text.
+CUSTOMER_BUSINESS_COLUMNS_SQL = """
+SELECT trim(CAST(c.ID AS VARCHAR), ' ') AS ID, trim(c.CODE_GENDER, ' ') AS CODE_GENDER,
+  trim(c.FLAG_OWN_CAR, ' ') AS FLAG_OWN_CAR, trim(c.FLAG_OWN_REALTY, ' ') AS FLAG_OWN_REALTY,
+  CAST(c.CNT_CHILDREN AS VARCHAR) AS CNT_CHILDREN, CAST(c.AMT_INCOME_TOTAL AS VARCHAR) AS AMT_INCOME_TOTAL,
+  trim(c.NAME_INCOME_TYPE, ' ') AS NAME_INCOME_TYPE, trim(c.NAME_EDUCATION_TYPE, ' ') AS NAME_EDUCATION_TYPE,
+  trim(c.NAME_FAMILY_STATUS, ' ') AS NAME_FAMILY_STATUS, trim(c.NAME_HOUSING_TYPE, ' ') AS NAME_HOUSING_TYPE,
+  CAST(c.AGE_IN_DAYS AS VARCHAR) AS AGE_IN_DAYS, trim(c.AGE_IN_YEARS, ' ') AS AGE_IN_YEARS,
+  CAST(c.DAYS_EMPLOYED AS VARCHAR) AS DAYS_EMPLOYED, CAST(c.FLAG_MOBIL AS VARCHAR) AS FLAG_MOBIL,
+  CAST(c.FLAG_WORK_PHONE AS VARCHAR) AS FLAG_WORK_PHONE, CAST(c.FLAG_PHONE AS VARCHAR) AS FLAG_PHONE,
+  CAST(c.FLAG_EMAIL AS VARCHAR) AS FLAG_EMAIL, trim(c.OCCUPATION_TYPE, ' ') AS OCCUPATION_TYPE,
+  CAST(c.CNT_FAM_MEMBERS AS VARCHAR) AS CNT_FAM_MEMBERS, CAST(l.COUNTRY_CODE AS VARCHAR) AS COUNTRY_CODE,
+  trim(l.CUSTOMER_COUNTRY_OF_BUSINESS, ' ') AS CUSTOMER_COUNTRY_OF_BUSINESS, trim(l.CUSTOMER_LOB, ' ') AS CUSTOMER_LOB,
+  trim(l.CUSTOMER_BUSINESS_ADDRESS, ' ') AS CUSTOMER_BUSINESS_ADDRESS, trim(l.BUSINESS_TYPE, ' ') AS BUSINESS_TYPE
+FROM customer_details c LEFT JOIN customer_lob l ON c.COUNTRY_CODE = l.COUNTRY_CODE
+"""
+
+# Reference SQL (DuckDB): the age rule on every rated row.
+RULE_AGE_SQL = f"""
+SELECT ID, AGE_IN_YEARS, FLAG_LOAN_DEFAULT,
+  abs(TRY_CAST(AGE_IN_YEARS AS DOUBLE)) > 60 AND FLAG_LOAN_DEFAULT <> 'Y' AS senior_age
+FROM ({PROFILE_COLUMNS_SQL}) p
+"""
+
 
 def join_customer_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers left-joined to the business lookup on COUNTRY_CODE, values as given.

@@ -32,6 +32,8 @@ CASES = [
     (S.classify_risk, R.CLASSIFY_RISK_SQL),
     (S.rule_loan_default, S.RULE_LOAN_DEFAULT_SQL),
     (S.rule_risk_country, S.RULE_RISK_COUNTRY_SQL),
+    (S.rule_age, S.RULE_AGE_SQL),
+    (S.customer_business_columns, S.CUSTOMER_BUSINESS_COLUMNS_SQL),
     (Q.feed_quality_profile, Q.FEED_QUALITY_PROFILE_SQL),
     (Q.duplicate_feed_keys, Q.DUPLICATE_FEED_KEYS_SQL),
     (Q.unrated_customers, Q.UNRATED_CUSTOMERS_SQL),

@@ -145,3 +145,14 @@ def test_command_line_entry_publishes(spark, small_dir, scratch):
     expected = ratings.customer_risk_ratings(spark, small_dir, run_ts="2024-01-01 00:00:00")
     assert report.count() == expected.count()
     assert {r["upd_ts"] for r in report.select("upd_ts").distinct().collect()} == {"2024-01-01 00:00:00"}
+
+
+def test_sink_overwrite_replaces_what_readers_see(spark, small_dir, scratch):
+    from riskbeam.plans import steps
+
+    target = os.path.join(scratch, "sink")
+    stamp = "2024-01-01 00:00:00"
+    expected = rows_of_spark(ratings.customer_risk_ratings(spark, small_dir, run_ts=stamp))
+    steps.sink_overwrite(spark, small_dir, target=target, run_ts="2023-01-01 00:00:00")
+    second = steps.sink_overwrite(spark, small_dir, target=target, run_ts=stamp)
+    assert_same_rows(rows_of_spark(second), expected)
