@@ -104,9 +104,11 @@ def customer_change_apply(spark: SparkSession, tables_dir: str, table: str | Non
     """
     customers, changes = _base_and_changes(spark, tables_dir)
     table = table or new_work_dir(spark, "customer-table")
+    batch = ch.change_state(changes)
     if versioned.current_version(spark, table) is None:
-        merge_changes(spark, table, ch.base_state(customers))
-    return merge_changes(spark, table, ch.change_state(changes))
+        # A new table is seeded with the base feed in the same write.
+        batch = ch.base_state(customers).unionByName(batch)
+    return merge_changes(spark, table, batch)
 
 
 def customer_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
