@@ -96,7 +96,8 @@ def rolling_debits(txns: DataFrame, days: int = 30, bucket: str = "hour") -> Dat
     * the event and its probe meet again by transaction id.
 
     Window partitions are bounded by one bucket of one customer, so no task
-    holds a customer's whole history; no row is skipped or sampled.
+    holds a customer's whole history; no row is skipped or sampled. Replayed
+    transactions (same TXN_ID) count once.
     """
     debit = _is("DR")
     both = F.array(
@@ -113,12 +114,18 @@ def rolling_debits(txns: DataFrame, days: int = 30, bucket: str = "hour") -> Dat
             F.lit(True).alias("probe"),
         ),
     )
+    keys = ["ID", "CURRENCY", "bucket"]
     events = (
         txns.select("TXN_ID", "ID", "CURRENCY", "TXN_TS", F.explode(both).alias("e"))
         .select("TXN_ID", "ID", "CURRENCY", "TXN_TS", "e.at", "e.w_amt", "e.w_cnt", "e.probe")
         .withColumn("bucket", F.date_trunc(bucket, "at"))
+        .repartition(*keys)
+    )
+    # Replays are identical rows, so their events share the bucket: they are
+    # collapsed inside the bucket partitions, without a shuffle on TXN_ID.
+    events = events.groupBy(*keys, "TXN_ID", "TXN_TS", "at", "probe").agg(
+        F.max("w_amt").alias("w_amt"), F.max("w_cnt").alias("w_cnt")
     )
-    keys = ["ID", "CURRENCY", "bucket"]
     within = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     events = events.select(
         "*",

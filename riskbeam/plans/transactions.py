@@ -145,7 +145,7 @@ def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_30d_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every transaction, the customer's same-currency debits over the preceding 30 days."""
-    return tx.rolling_debits(_dedup(spark, tables_dir), days=30)
+    return tx.rolling_debits(read_table(spark, tables_dir, "account_txns"), days=30)
 
 
 def aml_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
