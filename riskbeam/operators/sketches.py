@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskbeam.sources.storage import cut_lineage
+
 # Log2 of the HLL sketch size: 2^12 buckets give about 1.6% relative error.
 HLL_LG_K = 12
 # Accuracy of the quantile sketch: rank error about 1/10000 of the rows.
@@ -55,7 +57,8 @@ def heavy_hitters(deduped: DataFrame, share: float = 0.01) -> DataFrame:
     and only the grand total is brought to the driver, as one number.
     """
     rows = deduped.filter(F.col("COUNTERPARTY_ID").isNotNull())
-    counts = rows.groupBy("COUNTERPARTY_ID").agg(F.count(F.lit(1)).alias("est_rows"))
+    # Materialised once: the grand total and the filter both read the counts.
+    counts = cut_lineage(rows.groupBy("COUNTERPARTY_ID").agg(F.count(F.lit(1)).alias("est_rows")))
     total = counts.agg(F.sum("est_rows")).collect()[0][0] or 0
     return counts.filter(F.col("est_rows") >= F.lit(share * total)).select(
         "COUNTERPARTY_ID", F.col("est_rows").cast("bigint")
