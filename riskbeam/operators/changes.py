@@ -10,7 +10,7 @@ tombstones so an older update can never revive a deleted customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbeam.operators.ordering import next_and_running
@@ -125,3 +125,21 @@ def rating_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         "ID", F.coalesce("old_ratings", empty).alias("old_ratings"), F.coalesce("new_ratings", empty).alias("new_ratings")
     )
     return j.filter(F.col("old_ratings") != F.col("new_ratings"))
+
+
+def label_history(history: DataFrame) -> DataFrame:
+    """Per customer and run: the sorted labels of that run, the previous run's, and whether they changed.
+
+    The history is first reduced to one row per (customer, run); the window
+    then runs over a customer's runs only, which are as few as the runs kept.
+    """
+    per_run = history.groupBy("ID", "upd_ts").agg(F.array_sort(F.collect_set("ratings")).alias("labels"))
+    order = Window.partitionBy("ID").orderBy("upd_ts")
+    previous = F.lag("labels").over(order)
+    return per_run.select(
+        "ID",
+        "upd_ts",
+        "labels",
+        previous.alias("previous_labels"),
+        (previous.isNotNull() & (previous != F.col("labels"))).alias("changed"),
+    )

@@ -239,3 +239,19 @@ def customer_360(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_
         *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
           for c in ["loans", "late", "unpaid", "txns", "currencies", "structuring_days"]],
     )
+
+
+def rating_label_history(
+    spark: SparkSession,
+    tables_dir: str,
+    first_run: str = DEFAULT_PREVIOUS_RUN,
+    second_run: datetime | str | None = None,
+) -> DataFrame:
+    """How each customer's labels moved across the runs kept in the ratings history.
+
+    Builds the history as ``ratings_history_append`` does (the base feed, then
+    the feed after the change feed) and reports, per customer and run, the
+    labels, the previous run's labels and whether they changed.
+    """
+    history = ratings_history_append(spark, tables_dir, first_run=first_run, second_run=second_run)
+    return ch.label_history(history)

@@ -105,3 +105,20 @@ def test_customer_360_one_row_per_customer(spark, small_dir):
     ids = read_table(spark, small_dir, "customer_details").filter("ID IS NOT NULL").select("ID").distinct().count()
     assert out.count() == ids == out.select("ID").distinct().count()
     assert out.filter("txns < 0 OR loans < 0").count() == 0
+
+
+def test_label_history_brute_force(spark):
+    # Made-up history: customer 1 moves from Low to High, customer 2 keeps two
+    # labels in both runs, customer 3 only appears in the second run.
+    rows = [("1", "Low", "r1"), ("1", "High", "r2"), ("2", "Low", "r1"), ("2", "High", "r1"),
+            ("2", "High", "r2"), ("2", "Low", "r2"), ("3", "Medium", "r2")]
+    history = spark.createDataFrame(rows, "ID string, ratings string, upd_ts string")
+    got = {(r["ID"], r["upd_ts"]): (r["labels"], r["previous_labels"], r["changed"])
+           for r in ch.label_history(history).collect()}
+    assert got == {
+        ("1", "r1"): (["Low"], None, False),
+        ("1", "r2"): (["High"], ["Low"], True),
+        ("2", "r1"): (["High", "Low"], None, False),
+        ("2", "r2"): (["High", "Low"], ["High", "Low"], False),
+        ("3", "r2"): (["Medium"], None, False),
+    }
