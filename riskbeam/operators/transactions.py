@@ -300,3 +300,36 @@ def risk_country_share(txns: DataFrame, business: DataFrame) -> DataFrame:
         "risk_country_share",
         F.when(F.col("total_minor") > 0, F.col("risk_country_minor") / F.col("total_minor")).otherwise(F.lit(0.0)),
     )
+
+
+def velocity_alerts(
+    txns: DataFrame, factor: float = 5.0, min_txns: int = 5, min_volume_minor: int = 1_000_000, days: int = 30
+) -> DataFrame:
+    """Customer days whose activity jumps far above the customer's own trailing daily average.
+
+    Daily totals per customer and currency come first (partially aggregated),
+    so the trailing window runs over at most one row per customer, currency
+    and day. The trailing average spreads the previous ``days`` days' totals
+    over all ``days`` days, quiet days counting as zero. A day is flagged when
+    its count reaches ``min_txns`` and exceeds ``factor`` times the average
+    count, or its volume reaches ``min_volume_minor`` and exceeds ``factor``
+    times the average volume.
+    """
+    daily = txns.withColumn("txn_date", F.to_date("TXN_TS")).groupBy("ID", "CURRENCY", "txn_date").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("AMOUNT_MINOR").cast("bigint").alias("volume_minor")
+    )
+    day_no = F.datediff(F.col("txn_date"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.partitionBy("ID", "CURRENCY").orderBy(day_no).rangeBetween(-days, -1)
+    scored = daily.select(
+        "*",
+        (F.coalesce(F.sum("txns").over(trailing), F.lit(0)) / F.lit(days)).alias("avg_txns"),
+        (F.coalesce(F.sum("volume_minor").over(trailing), F.lit(0)) / F.lit(days)).alias("avg_volume_minor"),
+    )
+    count_spike = (F.col("txns") >= min_txns) & (F.col("txns") > F.lit(factor) * F.col("avg_txns"))
+    volume_spike = (F.col("volume_minor") >= min_volume_minor) & (
+        F.col("volume_minor") > F.lit(factor) * F.col("avg_volume_minor")
+    )
+    return scored.select(
+        "ID", "txn_date", "CURRENCY", "txns", "volume_minor", "avg_txns", "avg_volume_minor",
+        count_spike.alias("count_spike"), volume_spike.alias("volume_spike"),
+    ).filter(F.col("count_spike") | F.col("volume_spike"))

@@ -211,3 +211,29 @@ GROUP BY ID, CURRENCY
 def risk_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's flows per currency and the share going to or from high-risk countries."""
     return tx.risk_country_share(_dedup(spark, tables_dir), read_table(spark, tables_dir, "customer_lob"))
+
+
+# Reference SQL (DuckDB): velocity alerts with the default parameters.
+TXN_VELOCITY_ALERTS_SQL = f"""
+WITH d AS (
+  SELECT ID, CURRENCY, CAST(TXN_TS AS DATE) AS txn_date, count(*) AS txns, sum(AMOUNT_MINOR) AS volume_minor
+  FROM {_DEDUP} x GROUP BY ALL
+), s AS (
+  SELECT a.*,
+    coalesce((SELECT sum(b.txns) FROM d b WHERE b.ID = a.ID AND b.CURRENCY = a.CURRENCY
+              AND b.txn_date >= a.txn_date - 30 AND b.txn_date < a.txn_date), 0) / 30 AS avg_txns,
+    coalesce((SELECT sum(b.volume_minor) FROM d b WHERE b.ID = a.ID AND b.CURRENCY = a.CURRENCY
+              AND b.txn_date >= a.txn_date - 30 AND b.txn_date < a.txn_date), 0) / 30 AS avg_volume_minor
+  FROM d a
+)
+SELECT ID, txn_date, CURRENCY, txns, volume_minor, avg_txns, avg_volume_minor,
+  txns >= 5 AND txns > 5.0 * avg_txns AS count_spike,
+  volume_minor >= 1000000 AND volume_minor > 5.0 * avg_volume_minor AS volume_spike
+FROM s
+WHERE (txns >= 5 AND txns > 5.0 * avg_txns) OR (volume_minor >= 1000000 AND volume_minor > 5.0 * avg_volume_minor)
+"""
+
+
+def txn_velocity_alerts(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
+    """Customer days whose transaction count or volume jumps far above their own recent average."""
+    return tx.velocity_alerts(_dedup(spark, tables_dir), factor=factor)

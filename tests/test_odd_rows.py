@@ -74,6 +74,7 @@ CASES = [
     (C.customer_360, C.CUSTOMER_360_SQL),
     (K.kyc_review_backlog, K.KYC_REVIEW_BACKLOG_SQL),
     (T.risk_country_share, T.RISK_COUNTRY_SHARE_SQL),
+    (T.txn_velocity_alerts, T.TXN_VELOCITY_ALERTS_SQL),
 ]
 
 
