@@ -333,3 +333,29 @@ def velocity_alerts(
         "ID", "txn_date", "CURRENCY", "txns", "volume_minor", "avg_txns", "avg_volume_minor",
         count_spike.alias("count_spike"), volume_spike.alias("volume_spike"),
     ).filter(F.col("count_spike") | F.col("volume_spike"))
+
+
+def first_seen_payees(txns: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Large first payments to a counterparty the customer never paid before.
+
+    A debit is a first payment when it is the customer's earliest debit to
+    that counterparty (by time, then transaction id). It is reported when its
+    amount is at least ``factor`` times the customer's average debit in the
+    same currency. Both the first payment per pair and the averages are
+    grouped aggregations, so a customer with very many payees is aggregated
+    on every executor before the shuffle.
+    """
+    debits = txns.filter(_is("DR") & F.col("COUNTERPARTY_ID").isNotNull())
+    first = debits.groupBy("ID", "COUNTERPARTY_ID").agg(F.min(F.struct("TXN_TS", "TXN_ID")).alias("f")).select(
+        F.col("f.TXN_ID").alias("TXN_ID")
+    )
+    usual = txns.filter(_is("DR")).groupBy("ID", "CURRENCY").agg(F.avg("AMOUNT_MINOR").alias("avg_debit_minor"))
+    firsts = debits.join(first, "TXN_ID", "left_semi")
+    return (
+        firsts.join(usual, ["ID", "CURRENCY"])
+        .select(
+            "TXN_ID", "ID", "COUNTERPARTY_ID", "TXN_TS", "CURRENCY", "AMOUNT_MINOR", "avg_debit_minor",
+            F.try_divide(F.col("AMOUNT_MINOR"), F.col("avg_debit_minor")).alias("ratio"),
+        )
+        .filter(F.col("AMOUNT_MINOR") >= F.lit(factor) * F.col("avg_debit_minor"))
+    )

@@ -237,3 +237,21 @@ WHERE (txns >= 5 AND txns > 5.0 * avg_txns) OR (volume_minor >= 1000000 AND volu
 def txn_velocity_alerts(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
     """Customer days whose transaction count or volume jumps far above their own recent average."""
     return tx.velocity_alerts(_dedup(spark, tables_dir), factor=factor)
+
+
+# Reference SQL (DuckDB): large first payments to new payees, default factor 3.
+FIRST_SEEN_PAYEES_SQL = f"""
+WITH d AS {_DEDUP},
+deb AS (SELECT * FROM d WHERE {_DR} AND COUNTERPARTY_ID IS NOT NULL),
+f AS (SELECT *, row_number() OVER (PARTITION BY ID, COUNTERPARTY_ID ORDER BY TXN_TS, TXN_ID) AS n FROM deb),
+u AS (SELECT ID, CURRENCY, avg(AMOUNT_MINOR) AS avg_debit_minor FROM d WHERE {_DR} GROUP BY ID, CURRENCY)
+SELECT f.TXN_ID, f.ID, f.COUNTERPARTY_ID, f.TXN_TS, f.CURRENCY, f.AMOUNT_MINOR, u.avg_debit_minor,
+  CASE WHEN u.avg_debit_minor = 0 THEN NULL ELSE f.AMOUNT_MINOR / u.avg_debit_minor END AS ratio
+FROM f JOIN u ON f.ID = u.ID AND f.CURRENCY = u.CURRENCY
+WHERE f.n = 1 AND f.AMOUNT_MINOR >= 3.0 * u.avg_debit_minor
+"""
+
+
+def first_seen_payees(spark: SparkSession, tables_dir: str, factor: float = 3.0) -> DataFrame:
+    """Large first payments to counterparties the customer never paid before."""
+    return tx.first_seen_payees(_dedup(spark, tables_dir), factor)

@@ -75,6 +75,7 @@ CASES = [
     (K.kyc_review_backlog, K.KYC_REVIEW_BACKLOG_SQL),
     (T.risk_country_share, T.RISK_COUNTRY_SHARE_SQL),
     (T.txn_velocity_alerts, T.TXN_VELOCITY_ALERTS_SQL),
+    (T.first_seen_payees, T.FIRST_SEEN_PAYEES_SQL),
 ]
 
 
