@@ -359,3 +359,22 @@ def first_seen_payees(txns: DataFrame, factor: float = 3.0) -> DataFrame:
         )
         .filter(F.col("AMOUNT_MINOR") >= F.lit(factor) * F.col("avg_debit_minor"))
     )
+
+
+def dormant_reactivations(txns: DataFrame, quiet_days: int = 90, min_volume_minor: int = 1_000_000) -> DataFrame:
+    """Days on which a customer silent for at least ``quiet_days`` moves a large volume.
+
+    Transactions are first reduced to one row per customer and active day
+    (partially aggregated), so the window that finds the previous active day
+    sees at most one row per customer and day.
+    """
+    days = txns.groupBy("ID", F.to_date("TXN_TS").alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("AMOUNT_MINOR").cast("bigint").alias("volume_minor")
+    )
+    previous = F.lag("txn_date").over(Window.partitionBy("ID").orderBy("txn_date"))
+    scored = days.select("*", previous.alias("previous_txn_date")).withColumn(
+        "gap_days", F.datediff("txn_date", "previous_txn_date")
+    )
+    return scored.filter((F.col("gap_days") >= quiet_days) & (F.col("volume_minor") >= min_volume_minor)).select(
+        "ID", "txn_date", "previous_txn_date", F.col("gap_days").cast("int"), "txns", "volume_minor"
+    )

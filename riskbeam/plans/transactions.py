@@ -255,3 +255,19 @@ WHERE f.n = 1 AND f.AMOUNT_MINOR >= 3.0 * u.avg_debit_minor
 def first_seen_payees(spark: SparkSession, tables_dir: str, factor: float = 3.0) -> DataFrame:
     """Large first payments to counterparties the customer never paid before."""
     return tx.first_seen_payees(_dedup(spark, tables_dir), factor)
+
+
+# Reference SQL (DuckDB): reactivated dormant customers, default parameters.
+DORMANT_REACTIVATION_SQL = f"""
+WITH d AS (
+  SELECT ID, CAST(TXN_TS AS DATE) AS txn_date, count(*) AS txns, sum(AMOUNT_MINOR) AS volume_minor
+  FROM {_DEDUP} x GROUP BY ALL
+), g AS (SELECT *, lag(txn_date) OVER (PARTITION BY ID ORDER BY txn_date) AS previous_txn_date FROM d)
+SELECT ID, txn_date, previous_txn_date, CAST(txn_date - previous_txn_date AS INTEGER) AS gap_days, txns, volume_minor
+FROM g WHERE txn_date - previous_txn_date >= 90 AND volume_minor >= 1000000
+"""
+
+
+def dormant_reactivation(spark: SparkSession, tables_dir: str, quiet_days: int = 90) -> DataFrame:
+    """Customers silent for months who suddenly move a large volume in a day."""
+    return tx.dormant_reactivations(_dedup(spark, tables_dir), quiet_days)

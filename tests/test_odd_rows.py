@@ -76,6 +76,7 @@ CASES = [
     (T.risk_country_share, T.RISK_COUNTRY_SHARE_SQL),
     (T.txn_velocity_alerts, T.TXN_VELOCITY_ALERTS_SQL),
     (T.first_seen_payees, T.FIRST_SEEN_PAYEES_SQL),
+    (T.dormant_reactivation, T.DORMANT_REACTIVATION_SQL),
 ]
 
 
