@@ -199,3 +199,18 @@ def test_each_large_feed_is_shuffled_once(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning(ID") == 3
     assert plan.count("BroadcastExchange") == 1
+
+
+def test_custom_rule_slots_into_the_chain(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from riskbeam.functions.rules import HIGH, Rule
+    from riskbeam.sources.tables import rating_feeds
+
+    rules = standard_rules(risk_countries=["LIBYA", "HAITI", "CHAD", "YEMEN"], age_limit=65)
+    rules.insert(2, Rule("BIG_OVERDRAFT", F.col("OD_CURRENT_OUTSTANDING").try_cast("double") > 5000, HIGH))
+    custom = rating_ops.rate_customers(*rating_feeds(spark, small_dir), run_ts=STAMP, rules=rules).collect()
+    for r in custom:
+        od = float(r["OD_CURRENT_OUTSTANDING"]) if r["OD_CURRENT_OUTSTANDING"] is not None else None
+        if od is not None and od > 5000:
+            assert r["ratings"] == "High"
