@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.llm.columns import documents
-from riskbeam.llm.tables import stored
+from riskbeam.sources.storage import stored
 
 BLOCK_BYTES = 16_384
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

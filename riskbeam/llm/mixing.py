@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskbeam.llm.columns import documents, word_count
-from riskbeam.llm.tables import numbered, stored
+from riskbeam.llm.tables import numbered
+from riskbeam.sources.storage import stored
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -79,6 +80,16 @@ def mix_sources(
     return placed.join(targets, "_source").withColumn("copies", crossed).drop("_source", "_place")
 
 
+def take_mix(docs: DataFrame, **mix) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, ``text``), each row as often as :func:`mix_sources` says, columns unchanged.
+
+    A document's size is its number of words.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", word_count().alias("size"))
+    taken = mix_sources(rows, **mix).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of every document, beside its source's size and target."""
     sizes = documents(spark, tables_dir, "doc_id", "source", "text")

@@ -1,29 +1,16 @@
-"""Small tables that a job writes once and reads several times, and rows numbered without gaps."""
+"""Rows numbered without gaps."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskbeam.sources.storage import new_work_dir
-
 # Hash cells into which a group is dealt for numbering. A group of 10 billion
 # rows then gives tasks of some 10 million small rows, and the table of cells
 # has at most this many rows for each group and band.
 CELLS = 1024
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the session's shared folder and read back.
-
-    Later steps start from the files, so a lost executor costs no
-    recalculation, and values such as generated ids stay what they were.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame, group: str, order: list[str], name: str, band: Column | None = None) -> DataFrame:
     """Add ``name``, a gapless number from 0 for each row within its ``group``.
 
