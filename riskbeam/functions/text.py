@@ -34,21 +34,22 @@ def clean_text(c: str | Column) -> Column:
     return F.upper(strip_spaces(c))
 
 
+# A decimal number, or one of the words for a value that is not finite. Casts alone
+# would also take type suffixes, hexadecimal digits and line breaks.
+NUMBER = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?))\z"
+
+
 def as_number(c: str | Column) -> Column:
     """Read a value as a double; unreadable text gives null, never an error."""
-    return strip_spaces(c).try_cast("double")
+    text = strip_spaces(c)
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 def is_finite_number(c: str | Column) -> Column:
     """True when the value, outer spaces removed, is a finite decimal number."""
-    text = strip_spaces(c)
-    number = text.try_cast("double")
-    return (
-        text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
-        & number.isNotNull()
-        & ~F.isnan(number)
-        & (F.abs(number) != F.lit(float("inf")))
-    )
+    number = as_number(c)
+    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) != F.lit(float("inf")))
+    return F.when(col_of(c).isNotNull(), F.coalesce(finite, F.lit(False)))
 
 
 def trim_columns(df: DataFrame) -> DataFrame:

@@ -28,12 +28,12 @@ def compact_time(c: str | Column) -> Column:
     padded = F.rpad(raw, 12, "0")
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(padded, pos, length).cast("int")
+        return F.substring(padded, pos, length).try_cast("int")
 
     stamp = F.try_make_timestamp_ntz(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), F.lit(0)
     )
-    return F.when(raw.rlike(r"^[0-9]{1,12}$"), stamp)
+    return F.when(raw.rlike(r"^[0-9]{1,12}\z"), stamp)
 
 
 def ntz_literal(value: datetime) -> Column:

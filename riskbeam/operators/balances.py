@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.functions.text import clean_text
-from riskbeam.operators.joins import broadcast_if_small
 
 # Lines of business treated as risky by default.
 DEFAULT_RISKY_INDUSTRIES = ("WOOD",)
@@ -64,6 +63,5 @@ def risky_industry_customers(
     risky = business.filter(clean_text("CUSTOMER_LOB").isin(*wanted) & F.col("COUNTRY_CODE").isNotNull()).select(
         F.col("COUNTRY_CODE").alias("__code"), "CUSTOMER_LOB"
     )
-    risky = broadcast_if_small(risky)
     c = customers.select("ID", "COUNTRY_CODE")
     return c.join(risky, c["COUNTRY_CODE"] == risky["__code"], "inner").select("ID", "COUNTRY_CODE", "CUSTOMER_LOB")

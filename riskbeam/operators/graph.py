@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.sources.storage import cut_lineage
+from riskbeam.sources.storage import cut_lineage, stored
 
 # Rounds after which an algorithm that has not converged raises instead of
 # returning an unfinished answer.
@@ -53,20 +53,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond") turn each component into
     a star around its smallest node in O(log^2 n) rounds. Each round is one
     aggregation (the smallest lower neighbour per node, partially aggregated,
-    so hubs cost little) and one join. It stops when every edge points from a
+    so hubs cost little) and one join with its stored result, which Spark can
+    split where one node has a large part of all edges. It stops when every edge points from a
     node to its component's root.
     """
     e = cut_lineage(edges.select("hi", "lo").distinct())
     for _ in range(MAX_ROUNDS):
         # Large star: each larger neighbour of u moves to the smallest node next to u.
-        low = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+        low = stored(e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")), "lowest-neighbours")
         e = (
             e.join(low, e["lo"] == low["node"], "left")
             .select("hi", F.coalesce("m", "lo").alias("lo"))
             .distinct()
         )
         # Small star: u and its smaller neighbours attach to the smallest of them.
-        low = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+        low = stored(e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")), "lowest-neighbours")
         e = e.join(low, e["hi"] == low["node"], "inner").select(
             F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
             F.col("m").alias("lo"),
@@ -82,7 +83,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     leaves = e.select(F.col("hi").alias("ID"), F.col("lo").alias("group_id"))
     roots = e.select(F.col("lo").alias("ID"), F.col("lo").alias("group_id")).distinct()
     labels = leaves.unionByName(roots)
-    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = stored(labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
     return labels.join(sizes, "group_id").select("ID", "group_id", F.col("group_size").cast("bigint"))
 
 

@@ -1,16 +1,11 @@
-"""Join helpers: comparable keys and size-checked broadcasting."""
+"""Join helper: comparable keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from riskbeam.functions.text import is_integral, strip_spaces
 
-# Lookups at or under this many rows and bytes are shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 def key_pair(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -> tuple[Column, Column]:
     """Comparable join keys for two feed columns.
@@ -25,23 +20,3 @@ def key_pair(left: DataFrame, left_col: str, right: DataFrame, right_col: str) -
     if is_integral(lt) and is_integral(rt):
         return left[left_col].cast("bigint"), right[right_col].cast("bigint")
     return strip_spaces(left[left_col]), strip_spaces(right[right_col])
-
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has few rows and bytes.
-
-    One bounded job reads at most ``max_rows + 1`` rows and sums the text
-    length of their values, so the check itself stays small whatever ``df``
-    holds. Beyond either bound the table is left to Spark's own choice (a
-    shuffled sort-merge join, which adaptive execution splits when a key is
-    skewed), so a growing lookup never overwhelms executor memory.
-    """
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
-    width = sizes[0]
-    for size in sizes[1:]:
-        width = width + size
-    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).collect()[0]
-    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df

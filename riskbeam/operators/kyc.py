@@ -107,7 +107,7 @@ def review_backlog(reviews: DataFrame, period_months: int = 12) -> DataFrame:
         F.col("ts").isNotNull() & F.col("ID").isNotNull()
     )
     due = next_and_running(readable, ["ID"], "ts", "REVIEW_ID", next_name="next_ts", unit="month").select(
-        F.add_months(F.col("ts"), period_months).cast("timestamp_ntz").alias("due_ts"), "next_ts"
+        (F.col("ts") + F.make_ym_interval(F.lit(0), F.lit(period_months))).alias("due_ts"), "next_ts"
     )
     return due.groupBy(F.trunc(F.to_date("due_ts"), "month").alias("due_month")).agg(
         F.count(F.lit(1)).alias("reviews_due"),

@@ -15,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskbeam.functions.text import clean_text, is_finite_number, strip_spaces
+from riskbeam.functions.text import as_number, clean_text, is_finite_number
+from riskbeam.sources.storage import stored
 
 # Customers whose ID is divisible by this number are held out of training.
 HOLDOUT_MODULUS = 5
@@ -35,7 +36,7 @@ def customer_features(customers: DataFrame, balances: DataFrame) -> DataFrame:
     Repeated deliveries of a customer are averaged; balances rows are summed.
     Missing values become 0 with a missing-indicator column.
     """
-    age = F.when(is_finite_number("AGE_IN_YEARS"), F.abs(strip_spaces("AGE_IN_YEARS").try_cast("double")))
+    age = F.when(is_finite_number("AGE_IN_YEARS"), F.abs(as_number("AGE_IN_YEARS")))
     demo = customers.filter(F.col("ID").isNotNull()).groupBy("ID").agg(
         F.avg("AMT_INCOME_TOTAL").alias("income"),
         F.avg(age).alias("age"),
@@ -151,7 +152,8 @@ def anomaly_scores(txns: DataFrame) -> DataFrame:
     stats = logged.groupBy("ID", "CURRENCY", "dir").agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd")
     )
-    j = logged.join(stats, ["ID", "CURRENCY", "dir"])
+    # A stored side lets Spark split a customer with very many transactions.
+    j = logged.join(stored(stats, "txn-histories"), ["ID", "CURRENCY", "dir"])
     z = F.when((F.col("n") >= 2) & (F.col("sd") > 0), (F.col("x") - F.col("mean")) / F.col("sd")).otherwise(F.lit(0.0))
     return j.select(
         "TXN_ID", "ID", "CURRENCY", F.col("dir").alias("DIRECTION"), "AMOUNT_MINOR", "TXN_TS",

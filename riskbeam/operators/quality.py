@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbeam.functions.text import clean_text, is_finite_number, strip_spaces
-from riskbeam.operators.joins import broadcast_if_small
 from riskbeam.schemas import CUSTOMER_COLUMNS
 
 
@@ -99,9 +98,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def known_codes(business: DataFrame) -> DataFrame:
-    """Distinct non-null business codes, broadcast when provably small."""
-    codes = business.select(F.col("COUNTRY_CODE").alias("__code")).filter(F.col("__code").isNotNull()).distinct()
-    return broadcast_if_small(codes)
+    """Distinct non-null business codes."""
+    return business.select(F.col("COUNTRY_CODE").alias("__code")).filter(F.col("__code").isNotNull()).distinct()
 
 
 def annotate_customers(customers: DataFrame, business: DataFrame) -> DataFrame:

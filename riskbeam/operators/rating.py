@@ -3,8 +3,8 @@
 Plan shape (all joins equi-joins on one key):
 
 * balances LEFT JOIN flags on ID, keeping ID from the flags side;
-* customers LEFT JOIN the business lookup on COUNTRY_CODE (the lookup is
-  broadcast after a size check, so the code shared by a third of all
+* customers LEFT JOIN the business lookup on COUNTRY_CODE (Spark
+  broadcasts the lookup by its size, so the code shared by a third of all
   customers never becomes a hot shuffle partition);
 * the two results INNER JOIN on ID. The inner join discards null IDs, so
   Catalyst turns the first left join into an inner join and both joins share
@@ -26,7 +26,7 @@ from riskbeam.functions.rules import Rule, deciding_rule_column, rating_column,
 from riskbeam.functions.text import trim_columns
 from riskbeam.functions.times import run_stamp
 from riskbeam.operators.feeds import raw_accounts, require_columns
-from riskbeam.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, key_pair
+from riskbeam.operators.joins import key_pair
 from riskbeam.schemas import (
     BALANCE_COLUMNS,
     BUSINESS_COLUMNS,
@@ -38,9 +38,7 @@ from riskbeam.schemas import (
 PROFILE_COLUMNS = REPORT_COLUMNS[:-2]
 
 
-def enrich_customers(
-    customers: DataFrame, business: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def enrich_customers(customers: DataFrame, business: DataFrame) -> DataFrame:
     """Customers with their business profile; unknown codes give null business columns.
 
     COUNTRY_CODE is taken from the lookup side, so an unmatched code shows as
@@ -49,7 +47,7 @@ def enrich_customers(
     require_columns(customers, "customer_details", CUSTOMER_COLUMNS)
     require_columns(business, "customer_lob", BUSINESS_COLUMNS)
     c = customers.alias("c")
-    lookup = broadcast_if_small(business.select(*BUSINESS_COLUMNS), broadcast_rows).alias("l")
+    lookup = business.select(*BUSINESS_COLUMNS).alias("l")
     ck, lk = key_pair(c, "COUNTRY_CODE", lookup, "COUNTRY_CODE")
     return c.join(lookup, ck == lk, "left").select(
         *[F.col(f"c.{n}") for n in CUSTOMER_COLUMNS if n != "COUNTRY_CODE"],
@@ -62,10 +60,9 @@ def customer_profiles(
     business: DataFrame,
     flags: DataFrame,
     balances: DataFrame,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The 37 profile columns as cleaned text, one row per matching triple."""
-    e = enrich_customers(customers, business, broadcast_rows).alias("e")
+    e = enrich_customers(customers, business).alias("e")
     # A balances row with a null ID gets no flags and so no account ID: it can
     # never be rated, and dropping it at the scan keeps it out of the shuffle.
     a = raw_accounts(balances.filter(F.col("ID").isNotNull()), flags).alias("a")
@@ -95,10 +92,9 @@ def rate_customers(
     balances: DataFrame,
     run_ts: datetime | str | None = None,
     rules: Sequence[Rule] | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The 39-column text report: profiles, ``ratings`` and ``upd_ts``."""
-    profiles = customer_profiles(customers, business, flags, balances, broadcast_rows)
+    profiles = customer_profiles(customers, business, flags, balances)
     return stamp_run(classify(profiles, rules), run_ts).select(*REPORT_COLUMNS)
 
 

@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 
 from riskbeam.sources.storage import cut_lineage
 
-# Log2 of the HLL sketch size: 2^12 buckets give about 1.6% relative error.
-HLL_LG_K = 12
 # Accuracy of the quantile sketch: rank error about 1/10000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_counterparties(txns: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct counterparties per customer, with an HLL sketch.
+def distinct_counterparties(txns: DataFrame) -> DataFrame:
+    """Distinct counterparties per customer.
 
-    Distinct counting ignores repeats, so replayed rows cannot inflate the
-    estimate and no deduplication shuffle is needed. Small counts are held
-    exactly by the sketch's list mode.
+    Counted exactly over distinct pairs: a sketch rests on hashed values, which
+    collide now and then even among a hundred. Repeats, replayed rows among
+    them, collapse on each executor first, so a busy customer costs little.
     """
     return (
         txns.filter(F.col("COUNTERPARTY_ID").isNotNull())
+        .select("ID", "COUNTERPARTY_ID")
+        .distinct()
         .groupBy("ID")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("COUNTERPARTY_ID", lg_k)).cast("bigint").alias("counterparties"))
+        .agg(F.count(F.lit(1)).alias("counterparties"))
     )
 
 

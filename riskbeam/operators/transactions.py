@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from riskbeam.functions.rules import DEFAULT_RISK_COUNTRIES
 from riskbeam.functions.text import clean_text, strip_spaces
 from riskbeam.functions.times import ntz_literal
-from riskbeam.operators.joins import broadcast_if_small
+from riskbeam.sources.storage import stored
 
 TXN_COLUMNS = [
     "TXN_ID",
@@ -36,13 +36,13 @@ TXN_COLUMNS = [
 ]
 
 
-def dedup(txns: DataFrame) -> DataFrame:
-    """One row per TXN_ID; copies sharing an id are identical replays.
+def dedup(txns: DataFrame, *columns: str) -> DataFrame:
+    """One row per TXN_ID with the given columns (default: all); copies sharing an id are identical replays.
 
-    One shuffle on the (evenly spread) transaction id; Catalyst prunes the
-    shuffled columns to those later steps use.
+    Because copies are identical, they collapse as equal rows. That needs no
+    sort, and later filters move below it to the scan.
     """
-    return txns.dropDuplicates(["TXN_ID"])
+    return txns.select("TXN_ID", *columns).distinct() if columns else txns.distinct()
 
 
 def _is(direction: str) -> Column:
@@ -67,9 +67,14 @@ def daily_totals(txns: DataFrame) -> DataFrame:
 
 
 def hourly_totals(txns: DataFrame) -> DataFrame:
-    """Count, credits and debits per customer, hour of transaction time and currency."""
+    """Count, credits and debits per customer, hour of transaction time and currency.
+
+    Hours are those of the wall-clock times given, whatever the session's time zone.
+    """
+    midnight = F.to_date("TXN_TS").cast("timestamp_ntz")
+    hour = midnight + F.make_dt_interval(F.lit(0), F.hour("TXN_TS"))
     return (
-        txns.withColumn("window_start", F.date_trunc("hour", "TXN_TS").cast("timestamp_ntz"))
+        txns.withColumn("window_start", hour)
         .groupBy("ID", "window_start", "CURRENCY")
         .agg(
             F.count(F.lit(1)).alias("txns"),
@@ -159,9 +164,9 @@ def risky_codes(business: DataFrame, countries: Sequence[str] = DEFAULT_RISK_COU
     """Business codes whose cleaned country is on the risk list; one row per code.
 
     The smallest matching country text is kept when a code is listed twice.
-    The result is a few rows of a fixed lookup and is broadcast after a size
-    check, so the counterparty code that dominates the transactions is never
-    a hot shuffle key.
+    The result is a few rows of a fixed lookup, which Spark broadcasts by its
+    size, so the counterparty code that dominates the transactions is never a
+    hot shuffle key.
     """
     country = strip_spaces("CUSTOMER_COUNTRY_OF_BUSINESS")
     codes = (
@@ -169,7 +174,7 @@ def risky_codes(business: DataFrame, countries: Sequence[str] = DEFAULT_RISK_COU
         .groupBy(F.col("COUNTRY_CODE").alias("__code"))
         .agg(F.min(country).alias("country"))
     )
-    return broadcast_if_small(codes)
+    return codes
 
 
 def aml_monthly(txns: DataFrame, business: DataFrame) -> DataFrame:
@@ -350,6 +355,7 @@ def first_seen_payees(txns: DataFrame, factor: float = 3.0) -> DataFrame:
         F.col("f.TXN_ID").alias("TXN_ID")
     )
     usual = txns.filter(_is("DR")).groupBy("ID", "CURRENCY").agg(F.avg("AMOUNT_MINOR").alias("avg_debit_minor"))
+    usual = stored(usual, "usual-debits")  # a stored side lets Spark split a customer with very many payments
     firsts = debits.join(first, "TXN_ID", "left_semi")
     return (
         firsts.join(usual, ["ID", "CURRENCY"])

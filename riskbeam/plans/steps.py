@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskbeam.functions import rules
 from riskbeam.functions.text import trim_columns
 from riskbeam.operators import rating as rating_ops
-from riskbeam.operators.joins import broadcast_if_small, key_pair
+from riskbeam.operators.joins import key_pair
 from riskbeam.plans.publishing import read_report
 from riskbeam.plans.ratings import PROFILE_COLUMNS_SQL
 from riskbeam.schemas import BUSINESS_COLUMNS
@@ -76,7 +76,7 @@ def join_customer_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     customers, business, _, _ = rating_feeds(spark, tables_dir)
     c = customers.alias("c")
-    lookup = broadcast_if_small(business.select(*BUSINESS_COLUMNS)).alias("l")
+    lookup = business.select(*BUSINESS_COLUMNS).alias("l")
     ck, lk = key_pair(c, "COUNTRY_CODE", lookup, "COUNTRY_CODE")
     return c.join(lookup, ck == lk, "left").select(
         F.col("c.ID").alias("ID"),

@@ -52,6 +52,19 @@ def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs no
+    recalculation, and values such as generated ids stay what they were. Unlike
+    a sum, the table has no partitioning of its own: a join with it shuffles
+    both sides, and adaptive execution can then split a very frequent key.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
