@@ -25,6 +25,16 @@ LABELS = (HIGH, MEDIUM, LOW)
 FALLBACK = "fallback"
 
 
+def severity(label: str = "ratings") -> Column:
+    """1 for Low, 2 for Medium and 3 for High; null for anything else."""
+    return F.when(F.col(label) == HIGH, 3).when(F.col(label) == MEDIUM, 2).when(F.col(label) == LOW, 1)
+
+
+def label_of(level: Column) -> Column:
+    """The label of a severity; null stays null."""
+    return F.when(level == 3, HIGH).when(level == 2, MEDIUM).when(level == 1, LOW)
+
+
 @dataclass(frozen=True)
 class Rule:
     name: str
@@ -33,12 +43,12 @@ class Rule:
 
 
 def loan_default() -> Column:
-    """R1: the customer has defaulted on a loan (flag exactly ``Y``)."""
+    """The customer has defaulted on a loan (flag exactly ``Y``)."""
     return strip_spaces("FLAG_LOAN_DEFAULT") == F.lit("Y")
 
 
 def risk_country(countries: Sequence[str] = DEFAULT_RISK_COUNTRIES) -> Column:
-    """R2: the business country is on the risk list (exact, case-sensitive)."""
+    """The business country is on the risk list (exact, case-sensitive)."""
     country = strip_spaces("CUSTOMER_COUNTRY_OF_BUSINESS")
     if not countries:
         return F.when(country.isNull(), F.lit(None).cast("boolean")).otherwise(F.lit(False))
@@ -46,7 +56,7 @@ def risk_country(countries: Sequence[str] = DEFAULT_RISK_COUNTRIES) -> Column:
 
 
 def senior_age(age_limit: float = DEFAULT_AGE_LIMIT) -> Column:
-    """R3: older than the limit and not in default.
+    """Older than the limit and not in default.
 
     The age is delivered as negative text; its absolute value is compared.
     Unreadable text is null (unknown) and NaN compares above any number.
@@ -57,7 +67,7 @@ def senior_age(age_limit: float = DEFAULT_AGE_LIMIT) -> Column:
 
 
 def asset_cover() -> Column:
-    """R4: assets minus debts exceed the personal loan balance.
+    """Assets minus debts exceed the personal loan balance.
 
     The personal loan counts twice, once among the debts and once as the
     bar to clear. The rule assigns the same label as the fallback, so it

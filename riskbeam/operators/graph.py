@@ -1,8 +1,8 @@
 """The transfer network between customers: linked groups and risk propagation.
 
-Both algorithms are iterative DataFrame jobs. Each round is materialised in
-the shared checkpoint folder (``DataFrame.checkpoint``), so lineage stays one
-round deep and a lost executor only costs the current round.
+Both algorithms are iterative DataFrame jobs. Each round is written to the
+shared checkpoint folder, so lineage stays one round deep and a lost executor
+only costs the current round.
 """
 
 from __future__ import annotations
@@ -51,33 +51,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014,
     "Connected Components in MapReduce and Beyond") turn each component into
-    a star around its smallest node in O(log^2 n) rounds. Each round is one
+    a star around its smallest node in O(log^2 n) rounds. Each half round is one
     aggregation (the smallest lower neighbour per node, partially aggregated,
     so hubs cost little) and one join with its stored result, which Spark can
-    split where one node has a large part of all edges. It stops when every edge points from a
-    node to its component's root.
+    split where one node has a large part of all edges. It stops when a round
+    changes nothing: every edge then points from a node to its component's root.
     """
-    e = cut_lineage(edges.select("hi", "lo").distinct())
+    e, seen = stored(edges.select("hi", "lo").distinct(), "graph-edges"), None
+
+    def lowest(e: DataFrame) -> DataFrame:
+        return stored(e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")), "lowest-neighbours")
+
     for _ in range(MAX_ROUNDS):
         # Large star: each larger neighbour of u moves to the smallest node next to u.
-        low = stored(e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")), "lowest-neighbours")
-        e = (
-            e.join(low, e["lo"] == low["node"], "left")
-            .select("hi", F.coalesce("m", "lo").alias("lo"))
-            .distinct()
-        )
+        low = lowest(e)
+        moved = e.join(low, e["lo"] == low["node"], "left").select("hi", F.coalesce("m", "lo").alias("lo"))
+        e = stored(moved.distinct(), "graph-edges")
         # Small star: u and its smaller neighbours attach to the smallest of them.
-        low = stored(e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m")), "lowest-neighbours")
-        e = e.join(low, e["hi"] == low["node"], "inner").select(
-            F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
-            F.col("m").alias("lo"),
-        ).distinct()
-        e = cut_lineage(e)
-        heads = e.select(F.col("hi").alias("node")).distinct()
-        not_root = e.join(heads, e["lo"] == heads["node"], "left_semi").limit(1).count()
-        multi = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").limit(1).count()
-        if not_root == 0 and multi == 0:
+        low = lowest(e)
+        first = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+        moved = e.join(low, e["hi"] == low["node"]).select(first.alias("hi"), F.col("m").alias("lo"))
+        e = stored(moved.distinct(), "graph-edges")
+        state = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == seen:
             break
+        seen = state
     else:
         raise RuntimeError("connected components did not converge")
     leaves = e.select(F.col("hi").alias("ID"), F.col("lo").alias("group_id"))

@@ -38,11 +38,12 @@ from riskbeam.schemas import (
 PROFILE_COLUMNS = REPORT_COLUMNS[:-2]
 
 
-def enrich_customers(customers: DataFrame, business: DataFrame) -> DataFrame:
+def enrich_customers(customers: DataFrame, business: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Customers with their business profile; unknown codes give null business columns.
 
     COUNTRY_CODE is taken from the lookup side, so an unmatched code shows as
-    null in the report while the customer is still rated.
+    null in the report while the customer is still rated. Further customer
+    columns named in ``keep`` follow at the end.
     """
     require_columns(customers, "customer_details", CUSTOMER_COLUMNS)
     require_columns(business, "customer_lob", BUSINESS_COLUMNS)
@@ -52,6 +53,7 @@ def enrich_customers(customers: DataFrame, business: DataFrame) -> DataFrame:
     return c.join(lookup, ck == lk, "left").select(
         *[F.col(f"c.{n}") for n in CUSTOMER_COLUMNS if n != "COUNTRY_CODE"],
         *[F.col(f"l.{n}") for n in BUSINESS_COLUMNS],
+        *[F.col(f"c.{n}") for n in keep],
     )
 
 
@@ -60,9 +62,10 @@ def customer_profiles(
     business: DataFrame,
     flags: DataFrame,
     balances: DataFrame,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The 37 profile columns as cleaned text, one row per matching triple."""
-    e = enrich_customers(customers, business).alias("e")
+    """The 37 profile columns (and the customer columns in ``keep``) as cleaned text, one row per matching triple."""
+    e = enrich_customers(customers, business, keep).alias("e")
     # A balances row with a null ID gets no flags and so no account ID: it can
     # never be rated, and dropping it at the scan keeps it out of the shuffle.
     a = raw_accounts(balances.filter(F.col("ID").isNotNull()), flags).alias("a")
@@ -70,6 +73,7 @@ def customer_profiles(
     joined = e.join(a, ek == ak, "inner").select(
         *[F.col(f"e.{n}") for n in PROFILE_COLUMNS[:24]],
         *[F.col(f"a.{n}") for n in FLAG_COLUMNS + BALANCE_COLUMNS],
+        *[F.col(f"e.{n}") for n in keep],
     )
     return trim_columns(joined)
 

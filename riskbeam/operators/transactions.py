@@ -195,25 +195,51 @@ def aml_monthly(txns: DataFrame, business: DataFrame) -> DataFrame:
     )
 
 
-def structuring(
-    txns: DataFrame, threshold_minor: int = 1_000_000, band: float = 0.1, min_count: int = 3
-) -> DataFrame:
-    """Customer days with at least ``min_count`` cash deposits just under the threshold."""
-    low = threshold_minor * (1 - band)
-    near = (
+def _near_threshold(threshold_minor: int, band: float) -> Column:
+    """Whether a row is a cash deposit just under the threshold."""
+    return (
         (F.col("CHANNEL") == F.lit("CASH_DEPOSIT"))
         & _is("CR")
-        & (F.col("AMOUNT_MINOR") >= F.lit(low))
+        & (F.col("AMOUNT_MINOR") >= F.lit(threshold_minor * (1 - band)))
         & (F.col("AMOUNT_MINOR") < F.lit(threshold_minor))
     )
+
+
+def near_threshold_deposits(txns: DataFrame, threshold_minor: int = 1_000_000, band: float = 0.1) -> DataFrame:
+    """The cash deposits just under the threshold."""
+    return txns.filter(_near_threshold(threshold_minor, band))
+
+
+def structuring(
+    txns: DataFrame, threshold_minor: int = 1_000_000, band: float = 0.1, min_count: int = 3
+) -> DataFrame:
+    """Customer days with at least ``min_count`` cash deposits just under the threshold."""
     return (
-        txns.filter(near)
+        near_threshold_deposits(txns, threshold_minor, band)
         .groupBy("ID", "CURRENCY", F.to_date("TXN_TS").alias("txn_date"))
         .agg(F.count(F.lit(1)).alias("deposits"), F.sum("AMOUNT_MINOR").cast("bigint").alias("total_minor"))
         .filter(F.col("deposits") >= min_count)
     )
 
 
+def activity(txns: DataFrame) -> DataFrame:
+    """Per customer: transactions, currencies and days of structuring, replays ignored.
+
+    Days come first, one row per customer, currency and day, so the table is
+    read and shuffled once for all three.
+    """
+    near = _near_threshold(1_000_000, 0.1)
+    columns = ["ID", "CURRENCY", "TXN_TS", "DIRECTION", "CHANNEL", "AMOUNT_MINOR"]
+    days = dedup(txns, *columns).groupBy("ID", "CURRENCY", F.to_date("TXN_TS").alias("txn_date")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(near).alias("deposits")
+    )
+    return days.groupBy("ID").agg(
+        F.sum("n").alias("txns"),
+        F.count_distinct("CURRENCY").alias("currencies"),
+        F.count_if(F.col("deposits") >= 3).alias("structuring_days"),
+    )
+
+
 def pass_through(daily: DataFrame, min_credit_minor: int, ratio: float = 0.9) -> DataFrame:
     """Days where large credits are nearly all paid out again the same day."""
     return daily.filter(

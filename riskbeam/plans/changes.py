@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbeam.functions.rules import HIGH, LOW, MEDIUM
+from riskbeam.functions.rules import label_of, severity
 from riskbeam.functions.times import run_stamp
 from riskbeam.operators import changes as ch
 from riskbeam.operators import kyc
@@ -19,8 +19,8 @@ from riskbeam.plans.kyc import KYC_LATEST_REVIEW_SQL
 from riskbeam.plans.ratings import RATED_ROWS_SQL
 from riskbeam.plans.repayments import DEFAULT_AS_OF, LATE_REPAYMENT_SUMMARY_SQL, LOANS_PER_CUSTOMER_SQL
 from riskbeam.plans.transactions import STRUCTURING_ALERTS_SQL, TXN_DEDUP_SQL
-from riskbeam.sources import versioned
-from riskbeam.sources.filesystem import FileSystem
+from riskbeam.sources import keyed
+from riskbeam.sources.publish import replace_table
 from riskbeam.sources.storage import join_path, new_work_dir
 from riskbeam.sources.tables import rating_feeds, read_table
 
@@ -91,7 +91,7 @@ def _base_and_changes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 def merge_changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of state rows into the customer state table; returns the visible customers."""
-    state = versioned.merge(spark, table, batch.select(*ch.STATE_COLUMNS), ch.reduce_state)
+    state = keyed.merge(spark, table, "ID", batch.select(*ch.STATE_COLUMNS), ch.reduce_state)
     return ch.visible_customers(state)
 
 
@@ -105,7 +105,7 @@ def customer_change_apply(spark: SparkSession, tables_dir: str, table: str | Non
     customers, changes = _base_and_changes(spark, tables_dir)
     table = table or new_work_dir(spark, "customer-table")
     batch = ch.change_state(changes)
-    if versioned.current_version(spark, table) is None:
+    if not keyed.exists(spark, table):
         # A new table is seeded with the base feed in the same write.
         batch = ch.base_state(customers).unionByName(batch)
     return merge_changes(spark, table, batch)
@@ -139,16 +139,17 @@ def incremental_rating_refresh(
     """
     customers, changes = _base_and_changes(spark, tables_dir)
     table = table or new_work_dir(spark, "ratings-table")
-    if versioned.current_version(spark, table) is None:
+    if not keyed.exists(spark, table):
         before = ch.visible_customers(ch.base_state(customers))
-        versioned.write_version(_rate(spark, tables_dir, before, run_stamp(prev_ts)), table)
-    previous = versioned.read_current(spark, table)
+        first = _rate(spark, tables_dir, before, run_stamp(prev_ts))
+        keyed.change(spark, table, "ID", before, lambda _: first)
     touched = ch.changed_ids(changes)
-    applied = ch.apply_changes(customers, changes).join(touched, "ID", "left_semi")
+    applied = ch.visible_customers(ch.reduce_state(ch.change_state(changes)))  # a last change tells the whole row
     refreshed = _rate(spark, tables_dir, applied, run_stamp(run_ts))
     touched_text = touched.select(F.col("ID").cast("string").alias("ID"))
-    kept = previous.join(touched_text, "ID", "left_anti")
-    return versioned.write_version(kept.unionByName(refreshed), table)
+    return keyed.change(
+        spark, table, "ID", touched, lambda rows: rows.join(touched_text, "ID", "left_anti").unionByName(refreshed)
+    )
 
 
 def rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,24 +168,15 @@ def _run_folder(stamp: str) -> str:
 def append_run(df: DataFrame, history_table: str, stamp: str) -> None:
     """Add one run's rows to the history table; rerunning a run replaces its rows.
 
-    Each run has its own folder of numbered versions, and readers take only
-    the newest complete version of each run, so a repeated run never adds
-    rows twice and nothing is deleted.
+    Each run is one partition folder, so plain Spark reads the history with each
+    row once (and a ``run`` column).
     """
-    versioned.write_version(df, join_path(history_table, _run_folder(stamp)))
+    replace_table(df, join_path(history_table, _run_folder(stamp)), aside=f"{history_table}_archive")
 
 
 def read_history(spark: SparkSession, history_table: str) -> DataFrame | None:
-    """The history table: the newest complete version of every run."""
-    runs = [d for d in FileSystem(spark).list_dirs(history_table) if d.startswith("run=")]
-    frames = [versioned.read_current(spark, join_path(history_table, d)) for d in runs]
-    frames = [f for f in frames if f is not None]
-    if not frames:
-        return None
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """The history table: the rows of every run."""
+    return spark.read.parquet(history_table).drop("run") if keyed.exists(spark, history_table) else None
 
 
 def ratings_history_append(
@@ -215,21 +207,14 @@ def customer_360(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_
     customers, business, flags, balances = rating_feeds(spark, tables_dir)
     ids = customers.select("ID").filter(F.col("ID").isNotNull()).distinct()
     report = rating_ops.classify(rating_ops.customer_profiles(customers, business, flags, balances))
-    severity = F.when(F.col("ratings") == HIGH, 3).when(F.col("ratings") == MEDIUM, 2).when(F.col("ratings") == LOW, 1)
-    worst = report.groupBy(F.col("ID").try_cast("bigint").alias("ID")).agg(F.max(severity).alias("__sev"))
-    worst = worst.select(
-        "ID", F.when(F.col("__sev") == 3, HIGH).when(F.col("__sev") == 2, MEDIUM).when(F.col("__sev") == 1, LOW)
-        .alias("worst_rating")
-    )
+    worst = report.groupBy(F.col("ID").try_cast("bigint").alias("ID")).agg(label_of(F.max(severity())).alias("worst_rating"))
     latest = kyc.latest_reviews(read_table(spark, tables_dir, "kyc_reviews")).select("ID", "kyc_rating")
     current = rp.current_state(read_table(spark, tables_dir, "loan_repayments"))
     loans = rp.loans_per_customer(current).select("ID", "loans")
     late = rp.late_summary(current, as_of).select("ID", "late", "unpaid")
-    txns = tx.dedup(read_table(spark, tables_dir, "account_txns"))
-    activity = txns.groupBy("ID").agg(F.count(F.lit(1)).alias("txns"), F.count_distinct("CURRENCY").alias("currencies"))
-    structuring = tx.structuring(txns).groupBy("ID").agg(F.count(F.lit(1)).alias("structuring_days"))
+    activity = tx.activity(read_table(spark, tables_dir, "account_txns"))
     out = ids
-    for part in [worst, latest, loans, late, activity, structuring]:
+    for part in [worst, latest, loans, late, activity]:
         out = out.join(part, "ID", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(

@@ -39,11 +39,12 @@ def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     features = models.segment_features(
         read_table(spark, tables_dir, "customer_details"),
         read_table(spark, tables_dir, "loan_balances"),
-        tx.dedup(read_table(spark, tables_dir, "account_txns")),
+        tx.dedup(read_table(spark, tables_dir, "account_txns"), "ID", "CURRENCY", "AMOUNT_MINOR"),
     )
     return models.segment_customers(features, k)
 
 
 def txn_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction scored against its customer's own history."""
-    return models.anomaly_scores(tx.dedup(read_table(spark, tables_dir, "account_txns")))
+    txns = read_table(spark, tables_dir, "account_txns")
+    return models.anomaly_scores(tx.dedup(txns, "ID", "CURRENCY", "DIRECTION", "AMOUNT_MINOR", "TXN_TS"))

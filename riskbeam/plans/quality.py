@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from riskbeam.operators import quality as q
 from riskbeam.schemas import FEED_SCHEMAS
-from riskbeam.sources import versioned
+from riskbeam.sources.publish import replace_table
 from riskbeam.sources.storage import join_path, new_work_dir
 from riskbeam.sources.tables import rating_feeds, read_table
 
@@ -131,15 +131,15 @@ def quarantine_invalid_customers(spark: SparkSession, tables_dir: str, out_dir:
 
     One pass writes the annotated rows partitioned by status, so the clean
     customers land in ``status=valid`` and the quarantined rows, with their
-    reasons, in ``status=quarantined``, as a new version under ``out_dir``
+    reasons, in ``status=quarantined``, replacing the tables of an earlier run under ``out_dir``
     (by default a fresh folder in the shared checkpoint folder). The result reads both back, so
     every input row is accounted for in exactly one of them.
     """
     customers, business, _, _ = rating_feeds(spark, tables_dir)
     annotated = q.annotate_customers(customers, business)
     out_dir = out_dir or new_work_dir(spark, "customer-quarantine")
-    path = versioned.next_version_path(spark, join_path(out_dir, "customers_by_status"))
-    annotated.write.mode("errorifexists").partitionBy("status").parquet(path)
+    path = join_path(out_dir, "customers_by_status")
+    replace_table(annotated, path, partition_by=["status"])
     return spark.read.parquet(path).select(
         "ID", "AGE_IN_YEARS", "COUNTRY_CODE", F.col("copies").cast("bigint").alias("copies"), "reasons", "status"
     )

@@ -18,8 +18,7 @@ from riskbeam.operators.joins import key_pair
 from riskbeam.plans.publishing import read_report
 from riskbeam.plans.ratings import PROFILE_COLUMNS_SQL
 from riskbeam.schemas import BUSINESS_COLUMNS
-from riskbeam.sources import versioned
-from riskbeam.sources.publish import write_table
+from riskbeam.sources.publish import replace_table
 from riskbeam.sources.storage import new_work_dir
 from riskbeam.sources.tables import rating_feeds, read_table
 
@@ -123,13 +122,8 @@ def classify_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_overwrite(
     spark: SparkSession, tables_dir: str, target: str | None = None, run_ts: datetime | str | None = None
 ) -> DataFrame:
-    """Write the report as CSV with a header, replacing what readers see at ``target``.
-
-    Each write is a new version folder; readers take the newest complete
-    one, so the previous write is replaced without being deleted.
-    """
+    """Write the report as CSV with a header, replacing what ``target`` held."""
     target = target or new_work_dir(spark, "report-sink")
     report = rating_ops.rate_customers(*rating_feeds(spark, tables_dir), run_ts=run_ts)
-    path = versioned.next_version_path(spark, target)
-    write_table(report, path, "csv")
-    return read_report(spark, path, "csv")
+    replace_table(report, target, "csv")
+    return read_report(spark, target, "csv")

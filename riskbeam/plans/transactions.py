@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from riskbeam.operators import transactions as tx
-from riskbeam.sources import versioned
+from riskbeam.sources import keyed
 from riskbeam.sources.storage import new_work_dir
 from riskbeam.sources.tables import read_table
 
@@ -123,8 +123,9 @@ FROM account_txns GROUP BY ALL
 """
 
 
-def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tx.dedup(read_table(spark, tables_dir, "account_txns"))
+def _dedup(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Distinct transactions with their customer, currency, amount and the given columns."""
+    return tx.dedup(read_table(spark, tables_dir, "account_txns"), "ID", "CURRENCY", "AMOUNT_MINOR", *columns)
 
 
 def txn_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -135,12 +136,12 @@ def txn_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) ->
     deliveries leave the same rows.
     """
     table = table or new_work_dir(spark, "txn-dedup")
-    return versioned.merge(spark, table, read_table(spark, tables_dir, "account_txns"), tx.dedup)
+    return keyed.merge(spark, table, "TXN_ID", read_table(spark, tables_dir, "account_txns"), tx.dedup)
 
 
 def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's credits and debits per day and currency."""
-    return tx.daily_totals(_dedup(spark, tables_dir))
+    return tx.daily_totals(_dedup(spark, tables_dir, "TXN_TS", "DIRECTION"))
 
 
 def rolling_30d_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,31 +151,33 @@ def rolling_30d_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aml_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly AML summary per customer and currency."""
-    return tx.aml_monthly(_dedup(spark, tables_dir), read_table(spark, tables_dir, "customer_lob"))
+    columns = ["TXN_TS", "DIRECTION", "CHANNEL", "COUNTERPARTY_COUNTRY_CODE"]
+    return tx.aml_monthly(_dedup(spark, tables_dir, *columns), read_table(spark, tables_dir, "customer_lob"))
 
 
 def structuring_alerts(
     spark: SparkSession, tables_dir: str, threshold_minor: int = 1_000_000, band: float = 0.1, min_count: int = 3
 ) -> DataFrame:
     """Customer days with several cash deposits just under the reporting threshold."""
-    return tx.structuring(_dedup(spark, tables_dir), threshold_minor, band, min_count)
+    return tx.structuring(_dedup(spark, tables_dir, "TXN_TS", "DIRECTION", "CHANNEL"), threshold_minor, band, min_count)
 
 
 def rapid_pass_through(
     spark: SparkSession, tables_dir: str, min_credit_minor: int = DEFAULT_MIN_CREDIT_MINOR, ratio: float = 0.9
 ) -> DataFrame:
     """Customer days where large credits are almost all paid out the same day."""
-    return tx.pass_through(tx.daily_totals(_dedup(spark, tables_dir)), min_credit_minor, ratio)
+    return tx.pass_through(tx.daily_totals(_dedup(spark, tables_dir, "TXN_TS", "DIRECTION")), min_credit_minor, ratio)
 
 
 def risk_country_counterparty_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose counterparty sits in a high-risk country."""
-    return tx.risk_country_txns(_dedup(spark, tables_dir), read_table(spark, tables_dir, "customer_lob"))
+    txns = _dedup(spark, tables_dir, "TXN_TS", "DIRECTION", "COUNTERPARTY_COUNTRY_CODE")
+    return tx.risk_country_txns(txns, read_table(spark, tables_dir, "customer_lob"))
 
 
 def counterparty_country_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flows per counterparty business code, currency and direction."""
-    return tx.counterparty_exposure(_dedup(spark, tables_dir))
+    return tx.counterparty_exposure(_dedup(spark, tables_dir, "COUNTERPARTY_COUNTRY_CODE", "DIRECTION"))
 
 
 def top_customers_by_volume(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
@@ -210,7 +213,8 @@ GROUP BY ID, CURRENCY
 
 def risk_country_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's flows per currency and the share going to or from high-risk countries."""
-    return tx.risk_country_share(_dedup(spark, tables_dir), read_table(spark, tables_dir, "customer_lob"))
+    txns = _dedup(spark, tables_dir, "COUNTERPARTY_COUNTRY_CODE")
+    return tx.risk_country_share(txns, read_table(spark, tables_dir, "customer_lob"))
 
 
 # Reference SQL (DuckDB): velocity alerts with the default parameters.
@@ -236,7 +240,7 @@ WHERE (txns >= 5 AND txns > 5.0 * avg_txns) OR (volume_minor >= 1000000 AND volu
 
 def txn_velocity_alerts(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
     """Customer days whose transaction count or volume jumps far above their own recent average."""
-    return tx.velocity_alerts(_dedup(spark, tables_dir), factor=factor)
+    return tx.velocity_alerts(_dedup(spark, tables_dir, "TXN_TS"), factor=factor)
 
 
 # Reference SQL (DuckDB): large first payments to new payees, default factor 3.
@@ -254,7 +258,8 @@ WHERE f.n = 1 AND f.AMOUNT_MINOR >= 3.0 * u.avg_debit_minor
 
 def first_seen_payees(spark: SparkSession, tables_dir: str, factor: float = 3.0) -> DataFrame:
     """Large first payments to counterparties the customer never paid before."""
-    return tx.first_seen_payees(_dedup(spark, tables_dir), factor)
+    txns = _dedup(spark, tables_dir, "TXN_TS", "DIRECTION", "COUNTERPARTY_ID")
+    return tx.first_seen_payees(txns, factor)
 
 
 # Reference SQL (DuckDB): reactivated dormant customers, default parameters.
@@ -270,4 +275,4 @@ FROM g WHERE txn_date - previous_txn_date >= 90 AND volume_minor >= 1000000
 
 def dormant_reactivation(spark: SparkSession, tables_dir: str, quiet_days: int = 90) -> DataFrame:
     """Customers silent for months who suddenly move a large volume in a day."""
-    return tx.dormant_reactivations(_dedup(spark, tables_dir), quiet_days)
+    return tx.dormant_reactivations(_dedup(spark, tables_dir, "TXN_TS"), quiet_days)

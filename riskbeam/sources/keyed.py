@@ -1,0 +1,102 @@
+"""Keyed tables that a batch changes only where it has to.
+
+A table folder holds one sub-folder for each hash bucket of the key, so plain
+Spark reads it with each row once (and a ``bucket`` column). A merge rewrites
+just the buckets that its keys fall into. New buckets are written beside the
+table, in ``<table>_archive``, and then moved in; what they replace is moved out
+and kept there. A note of the moves is written first, so the next merge
+finishes what an interrupted one left. One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskbeam.sources.filesystem import FileSystem
+from riskbeam.sources.storage import join_path
+
+BUCKETS = 64
+_BUCKET = "bucket"
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets)).cast("int").alias(_BUCKET)
+
+
+def exists(spark: SparkSession, table: str) -> bool:
+    return FileSystem(spark).exists(table)
+
+
+def read(spark: SparkSession, table: str) -> DataFrame:
+    """The table's rows."""
+    return spark.read.parquet(table).drop(_BUCKET)
+
+
+def _move(fs: FileSystem, table: str, moves: dict) -> None:
+    """Move new buckets in and old ones out, as noted; each move is made once however often this runs."""
+    aside = f"{table}_archive"
+    new, old = join_path(aside, f"new-{moves['run']}"), join_path(aside, f"old-{moves['run']}")
+    fs.mkdirs(table)
+    fs.mkdirs(old)
+    for b in moves["replaced"] + moves["emptied"]:
+        name = f"{_BUCKET}={b}"
+        arrives = fs.exists(join_path(new, name))
+        if fs.exists(join_path(table, name)) and (arrives or b in moves["emptied"]) and not fs.exists(join_path(old, name)):
+            fs.rename(join_path(table, name), join_path(old, name))
+        if arrives:
+            fs.rename(join_path(new, name), join_path(table, name))
+    fs.rename(join_path(aside, "moves"), join_path(old, "moves"))
+
+
+def change(
+    spark: SparkSession,
+    table: str,
+    key: str,
+    keys: DataFrame,
+    rewrite: Callable[[DataFrame | None], DataFrame],
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Change the rows of some ``keys`` (a table with the column ``key``) and return the whole table.
+
+    ``rewrite`` gets the present rows of the buckets that hold the keys (None
+    for a new table) and returns what these buckets are to hold.
+    """
+    fs, aside = FileSystem(spark), f"{table}_archive"
+    unfinished = fs.read_text(join_path(aside, "moves"))
+    if unfinished:
+        _move(fs, table, json.loads(unfinished))
+    touched = sorted(r[0] for r in keys.select(_bucket(key, buckets)).distinct().collect())  # at most `buckets` numbers
+    present = None
+    if fs.list_dirs(table):
+        present = spark.read.parquet(table).filter(F.col(_BUCKET).isin(touched)).drop(_BUCKET)
+    run = uuid.uuid4().hex[:12]
+    new = join_path(aside, f"new-{run}")
+    rows = rewrite(present).withColumn(_BUCKET, _bucket(key, buckets))
+    # Adaptive execution gives a large bucket to several writers.
+    rows.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(new)
+    written = {int(name.partition("=")[2]) for name in fs.list_dirs(new) if name.startswith(f"{_BUCKET}=")}
+    moves = {"run": run, "replaced": sorted(written), "emptied": [b for b in touched if b not in written]}
+    fs.write_text(join_path(aside, "moves"), json.dumps(moves))
+    _move(fs, table, moves)
+    return spark.read.schema(rows.schema).parquet(table).drop(_BUCKET)
+
+
+def merge(
+    spark: SparkSession, table: str, key: str, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> DataFrame:
+    """Merge ``batch`` into the table and return it.
+
+    ``reduce`` turns all rows of a key into those to keep. As long as that
+    depends on the set of rows alone, batches may come twice or in any order.
+    """
+
+    def rewrite(present: DataFrame | None) -> DataFrame:
+        return reduce(batch if present is None else present.unionByName(batch.select(*present.columns)))
+
+    return change(spark, table, key, batch, rewrite, buckets)

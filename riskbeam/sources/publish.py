@@ -20,6 +20,7 @@ one writer per report folder is assumed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -33,13 +34,13 @@ def _paths(path: str) -> dict[str, str]:
     return {"live": base, "backup": base + "_bkp", "staging": base + "_ina", "archive": base + "_archive"}
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` to a new folder in any Spark format; CSV gets a header.
 
     Values are written exactly: the CSV writer's default trimming of outer
     whitespace is switched off so tabs and padding survive.
     """
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).partitionBy(*partition_by)
     if fmt == "csv":
         writer = (
             writer.option("header", True)
@@ -51,6 +52,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
     writer.save(path)
 
 
+def replace_table(
+    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), aside: str | None = None
+) -> None:
+    """Write ``df`` so that ``path`` holds its rows and nothing else.
+
+    The new files are written beside the target and moved in once complete. What
+    was there before is moved to ``aside`` (default: ``<path>_archive``), so
+    nothing is deleted and a failed write leaves the target as it was.
+    """
+    fs, path = FileSystem(df.sparkSession), path.rstrip("/")
+    aside, run = aside or f"{path}_archive", uuid.uuid4().hex[:12]
+    write_table(df, f"{aside}/new-{run}", fmt, partition_by)
+    fs.mkdirs(path.rpartition("/")[0])
+    if fs.exists(path):
+        fs.rename(path, f"{aside}/old-{run}")
+    fs.rename(f"{aside}/new-{run}", path)
+
+
 def _archive(fs: FileSystem, src: str, archive: str, label: str) -> None:
     fs.mkdirs(archive)
     fs.rename(src, f"{archive}/{label}-{uuid.uuid4().hex[:12]}")

@@ -69,7 +69,7 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 def structuring_alerts(txns: DataFrame) -> DataFrame:
     """Near-threshold cash-deposit days with default parameters; replays ignored."""
-    return tx.structuring(txns.dropDuplicates(["TXN_ID"]))
+    return tx.structuring(tx.near_threshold_deposits(txns).dropDuplicates(["TXN_ID"]))
 
 
 def run_txn_hourly_counts(

@@ -1,0 +1,83 @@
+"""Written tables: replaced targets, and keyed tables that change only where a batch falls."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import functions as F
+
+from riskbeam.plans import changes, publishing, steps
+from riskbeam.sources import keyed
+from riskbeam.sources.publish import replace_table
+
+
+def _files(table):
+    return {b: sorted(os.listdir(f"{table}/{b}")) for b in os.listdir(table) if b.startswith("bucket=")}
+
+
+def _largest(rows):
+    return rows.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, scratch):
+    table = f"{scratch}/t"
+    base = spark.range(200).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    assert keyed.merge(spark, table, "k", base, _largest, buckets=8).count() == 200
+    before = _files(table)
+    batch = spark.createDataFrame([(3, 7), (1000, 2), (3, 0)], "k bigint, v int")
+    for _ in range(2):  # a second delivery changes no row
+        out = {r.k: r.v for r in keyed.merge(spark, table, "k", batch, _largest, buckets=8).collect()}
+        assert len(out) == 201 and out[3] == 7 and out[1000] == 2 and out[4] == 1
+    after = _files(table)
+    assert sum(before[b] != after[b] for b in before) <= 2
+    assert spark.read.parquet(table).count() == 201
+
+
+def test_keys_can_go_until_the_table_is_empty(spark, scratch):
+    table = f"{scratch}/t"
+    rows = spark.createDataFrame([(1, 1), (2, 1)], "k bigint, v int")
+    keyed.merge(spark, table, "k", rows, _largest, buckets=4)
+    left = keyed.change(spark, table, "k", rows.filter("k = 1"), lambda present: present.filter("k != 1"), buckets=4)
+    assert [r.k for r in left.collect()] == [2]
+    assert keyed.change(spark, table, "k", rows, lambda present: present.filter("k > 2"), buckets=4).count() == 0
+    assert keyed.merge(spark, table, "k", rows, _largest, buckets=4).count() == 2
+
+
+def test_interrupted_moves_are_finished(spark, scratch, monkeypatch):
+    table = f"{scratch}/t"
+    rows = spark.range(50).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    keyed.merge(spark, table, "k", rows, _largest, buckets=8)
+    rename, moved = keyed.FileSystem.rename, []
+
+    def stops(self, src, dst):
+        if len(moved) == 5:
+            raise OSError("stopped for the test")
+        moved.append(src)
+        rename(self, src, dst)
+
+    monkeypatch.setattr(keyed.FileSystem, "rename", stops)
+    try:
+        keyed.merge(spark, table, "k", rows.withColumn("v", F.lit(2)), _largest, buckets=8)
+    except OSError:
+        pass
+    monkeypatch.setattr(keyed.FileSystem, "rename", rename)
+    out = keyed.merge(spark, table, "k", rows.limit(1), _largest, buckets=8)
+    assert {r.v for r in out.collect()} == {2} and out.count() == 50
+
+
+def test_replaced_targets_hold_each_row_once(spark, small_dir, scratch):
+    for write, fmt in ((steps.sink_overwrite, "csv"), (publishing.partitioned_ratings_write, "parquet")):
+        target = f"{scratch}/{fmt}"
+        for _ in range(2):
+            out = write(spark, small_dir, target=target, run_ts="2024-06-30 00:00:00")
+        plain = spark.read.format(fmt).option("header", True).option("multiLine", fmt == "csv").load(target)
+        assert sorted(plain.columns) == sorted(out.columns)
+        assert plain.count() == out.count() > 0
+    replace_table(spark.range(3), f"{scratch}/csv")
+    assert spark.read.parquet(f"{scratch}/csv").count() == 3
+
+
+def test_a_repeated_run_stays_once_in_the_history(spark, small_dir, scratch):
+    table = f"{scratch}/history"
+    out = changes.ratings_history_append(spark, small_dir, second_run="2024-08-01 00:00:00", history_table=table)
+    assert spark.read.parquet(table).count() == out.count() > 0

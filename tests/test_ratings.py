@@ -9,6 +9,7 @@ from riskbeam.functions.text import trim_columns
 from riskbeam.operators import rating as rating_ops
 from riskbeam.plans import ratings as R
 from riskbeam.schemas import REPORT_COLUMNS
+from riskbeam.sources.tables import rating_feeds
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
 STAMP = "2024-06-30 12:00:00"
@@ -151,19 +152,14 @@ def test_trim_is_idempotent_and_only_spaces(spark, small_dir):
     assert [r["x"] for r in trim_columns(odd).collect()] == ["a", "\tb\u00a0", "", None]
 
 
-def test_broadcast_only_when_bounded(spark):
-    from riskbeam.operators.joins import broadcast_if_small
-
-    small = spark.range(10).toDF("k")
-    big = spark.range(1000).toDF("k")
-    probe = spark.range(100).toDF("k")
-
-    def planned(df):
-        return probe.join(df, "k")._jdf.queryExecution().optimizedPlan().toString()
-
-    assert "broadcast" in planned(broadcast_if_small(small, max_rows=100)).lower()
-    assert "broadcast" not in planned(broadcast_if_small(big, max_rows=100)).lower()
-    assert "broadcast" not in planned(broadcast_if_small(small, max_rows=100, max_bytes=5)).lower()
+def test_lookup_is_broadcast_without_a_job_of_its_own(spark, small_dir):
+    feeds = rating_feeds(spark, small_dir)
+    spark.sparkContext.setJobGroup("planning", "planning only")
+    report = rating_ops.rate_customers(*feeds, run_ts="2024-06-30 00:00:00")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not list(started) and "BroadcastHashJoin" in plan
 
 
 def test_same_results_with_ansi_on_and_off(spark):
@@ -188,7 +184,7 @@ def test_same_results_with_ansi_on_and_off(spark):
 def test_each_large_feed_is_shuffled_once(spark, small_dir):
     # With size-based broadcasting off, the plan a large deployment gets: the
     # three large feeds are hash-partitioned on ID once each and both joins
-    # reuse that partitioning; the business lookup is broadcast by its check.
+    # reuse that partitioning.
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -198,7 +194,6 @@ def test_each_large_feed_is_shuffled_once(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("Exchange hashpartitioning(ID") == 3
-    assert plan.count("BroadcastExchange") == 1
 
 
 def test_custom_rule_slots_into_the_chain(spark, small_dir):

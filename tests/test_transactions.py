@@ -32,10 +32,9 @@ def test_job_matches_reference_sql(spark, small_dir, duck, job, sql):
 
 def test_dedup_table_is_idempotent(spark, small_dir, duck, scratch):
     expected = rows_of_duck(duck, T.TXN_DEDUP_SQL, tx.TXN_COLUMNS)
-    first = T.txn_dedup(spark, small_dir, table=scratch + "/t")
-    again = T.txn_dedup(spark, small_dir, table=scratch + "/t")
-    assert_same_rows(rows_of_spark(first, tx.TXN_COLUMNS), expected)
-    assert_same_rows(rows_of_spark(again, tx.TXN_COLUMNS), expected)
+    for _ in range(2):
+        table = T.txn_dedup(spark, small_dir, table=scratch + "/t")
+        assert_same_rows(rows_of_spark(table, tx.TXN_COLUMNS), expected)
 
 
 def test_rolling_window_edges_and_hot_customer(spark):
