@@ -29,8 +29,9 @@ PIECE = 32
 # Bytes whose anchors are found at once; places there take the low 24 bits of a number.
 HELD = 1 << 22
 PLACE = np.uint64((1 << 24) - 1)
-# Strings that one task lines up.
-PER_TASK = 200_000
+# Strings that one task lines up, and the most with one anchor that it may have to: some 100 MB of
+# memory, and 400 MB in files.
+PER_TASK, MOST = 200_000, 1_000_000
 ABSENT = 0xFF  # a byte that UTF-8 never has
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -179,11 +180,13 @@ def _line_up(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     yield from pa.table(spans, names=["doc", "text", "begin", "end"]).to_batches()
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = LENGTH, most: int = MOST) -> DataFrame:
     """``doc``, ``text`` (a row's key, see :func:`_keyed`), ``begin`` and ``end`` of bytes that occur elsewhere, too.
 
     Covers exactly the bytes in strings of ``length`` bytes that also start at
     another place of any text, the same one included. Passages may overlap.
+    Strings around an anchor that occurs more than ``most`` times are counted
+    instead of lined up.
     """
     keyed = _keyed(docs)
     arrays = "hash array<bigint>, begin array<bigint>, lead array<bigint>, size array<bigint>"
@@ -194,19 +197,39 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         ),
         "anchors",
     )
-    again = stored(rows.groupBy("hash").count().filter("count > 1").select("hash"), "repeated-anchors")
-    strings = rows.join(again, "hash")
-    wanted = strings.groupBy("doc", "text").agg(F.collect_list(F.struct("hash", "begin", "lead", "size")).alias("at"))
+    often = (F.col("count") > most).alias("frequent")
+    again = stored(rows.groupBy("hash").count().filter("count > 1").select("hash", often), "repeated-anchors")
+    string = F.struct("hash", "frequent", "begin", "lead", "size")
+    wanted = rows.join(again, "hash").groupBy("doc", "text").agg(F.collect_list(string).alias("at"))
     wanted = stored(wanted, "anchored-strings")
     tasks = max(1, -(-(wanted.agg(F.sum(F.size("at"))).first()[0] or 0) // PER_TASK))
     cut = (
         keyed.withColumn("body", F.col("body").cast("binary"))
         .join(wanted, ["doc", "text"])
         .select("doc", "text", "body", F.explode("at").alias("x"))
-        .select("x.hash", "doc", "text", "x.begin", "x.lead", F.substring("body", F.col("x.begin") + 1, F.col("x.size")).alias("bytes"))
+        .select("x.*", "doc", "text", F.substring("body", F.col("x.begin") + 1, F.col("x.size")).alias("bytes"))
     )
-    lined_up = cut.repartition(tasks, "hash").drop("hash")
-    return lined_up.mapInArrow(lambda batches: _line_up(batches, length), "doc bigint, text bigint, begin int, end int")
+    usual = cut.filter(~F.col("frequent")).repartition(tasks, "hash").select("doc", "text", "begin", "lead", "bytes")
+    found = usual.mapInArrow(lambda batches: _line_up(batches, length), "doc bigint, text bigint, begin int, end int")
+    if again.filter("frequent").isEmpty():
+        return found
+    return found.unionByName(_by_count(cut.filter("frequent"), length))
+
+
+def _by_count(strings: DataFrame, length: int) -> DataFrame:
+    """The repeated parts of strings whose anchor is too frequent for one task.
+
+    Every string of ``length`` bytes gets a 128-bit code, and codes are counted.
+    Equal ones add up on each executor first, so nothing meets in one task.
+    """
+    part = F.substring("bytes", F.col("i") + 1, F.lit(length))
+    codes = strings.select(
+        "doc", "text", "begin", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("i"), "bytes"
+    ).select("doc", "text", "begin", "i", F.xxhash64(part).alias("x"), F.xxhash64(part, F.lit(1)).alias("y"))
+    again = stored(codes.groupBy("x", "y").count().filter("count > 1").select("x", "y"), "repeated-codes")
+    runs = codes.join(again, ["x", "y"]).groupBy("doc", "text", "begin").agg(F.min("i").alias("a"), F.max("i").alias("b"))
+    # Both ends hold the anchor, and so does all that lies between.
+    return runs.select("doc", "text", (F.col("begin") + F.col("a")).alias("begin"), (F.col("begin") + F.col("b") + length).alias("end"))
 
 
 def _keyed(docs: DataFrame, *more: str) -> DataFrame:
@@ -216,7 +239,7 @@ def _keyed(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(*more, doc, F.xxhash64("doc_id", body).alias("text"), body.alias("body"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, most: int = MOST) -> DataFrame:
     """``doc_id``, ``spans`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``spans`` are the maximal runs of bytes (``begin``, ``end``) that occur
@@ -224,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``kept`` is what is left without them, as bytes, because a run may begin
     inside a character. A null text is empty. A row that occurs twice repeats itself.
     """
-    passages = repeated_passages(docs, length).groupBy("doc", "text")
+    passages = repeated_passages(docs, length, most).groupBy("doc", "text")
     passages = stored(passages.agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("found")), "repeats")
     joined = _keyed(docs, "doc_id").join(passages, ["doc", "text"], "left").select("doc_id", "body", "found")
 

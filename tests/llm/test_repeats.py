@@ -32,8 +32,8 @@ def expected(texts, length):
     return out
 
 
-@pytest.mark.parametrize("length,held", [(200, 1 << 22), (60, 1 << 22), (60, 500)])
-def test_equals_brute_force(spark, monkeypatch, length, held):
+@pytest.mark.parametrize("length,held,most", [(200, 1 << 22, 10**6), (60, 1 << 22, 10**6), (60, 500, 10**6), (60, 500, 4), (200, 500, 1)])
+def test_equals_brute_force(spark, monkeypatch, length, held, most):
     monkeypatch.setattr("riskbeam.llm.repeats.HELD", held)
     random.seed(length + held)
 
@@ -46,7 +46,7 @@ def test_equals_brute_force(spark, monkeypatch, length, held):
         texts.append("".join(random.choice([prose(random.randint(0, 150)), random.choice(passages)]) for _ in range(i % 6)))
     texts += [texts[3], texts[50] + "x", None, "", "a" * 199, "a" * 450, "ab" * 300, "Über " * 90, passages[-1] * 3]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id bigint, text string, kept int")
-    got = {r.doc_id: ([tuple(s) for s in r.spans], bytes(r.kept)) for r in remove_repeats(docs, length).collect()}
+    got = {r.doc_id: ([tuple(s) for s in r.spans], bytes(r.kept)) for r in remove_repeats(docs, length, most).collect()}
     assert [got[i] for i in range(len(texts))] == expected(texts, length)
 
 
