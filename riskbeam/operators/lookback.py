@@ -32,9 +32,8 @@ def rating_drift(history: DataFrame, from_run: str, to_run: str) -> DataFrame:
         F.count_if(F.col("now") > F.col("then")).alias("rose"),
         F.count_if(F.col("now") < F.col("then")).alias("fell"),
     )
-    return counted.select(
-        "*", (F.col("rose") / F.col("customers")).alias("rose_share"), (F.col("fell") / F.col("customers")).alias("fell_share")
-    )
+    shares = [(F.col(c) / F.col("customers")).alias(f"{c}_share") for c in ("rose", "fell")]
+    return counted.select("*", *shares)
 
 
 def txn_ratings(txns: DataFrame, versions: DataFrame) -> DataFrame:
@@ -70,7 +69,8 @@ def rating_backtest(report: DataFrame, current: DataFrame, from_date: date, to_d
     rating has a null label.
     """
     late = F.col("PAID_TS").isNull() | (F.datediff(F.to_date("PAID_TS"), F.col("DUE_DATE")) > days)
-    due = current.filter(F.col("DUE_DATE").between(F.lit(from_date), F.date_sub(F.lit(to_date), 1)) & F.col("ID").isNotNull())
+    in_period = F.col("DUE_DATE").between(F.lit(from_date), F.date_sub(F.lit(to_date), 1))
+    due = current.filter(in_period & F.col("ID").isNotNull())
     behind = rp.missed(current, from_date).filter(F.col("days_past_due") > days).select("ID").distinct()
     customers = due.groupBy("ID").agg(F.max(late).alias("defaulted")).join(behind, "ID", "left_anti")
     labels = report.groupBy(F.col("ID").try_cast("bigint").alias("ID")).agg(label_of(F.max(severity())).alias("ratings"))
@@ -89,14 +89,20 @@ def roll_rates(current: DataFrame, first_month: date, last_month: date) -> DataF
     """
     month = F.make_ym_interval(F.lit(0), F.lit(1))
     starts = F.sequence(F.lit(first_month), (F.lit(last_month) + month).cast("date"), month)
-    unpaid = F.filter(starts, lambda m: (m > F.col("DUE_DATE")) & (F.col("PAID_TS").isNull() | (F.col("PAID_TS") >= m.cast("timestamp_ntz"))))
-    overdue = current.select("LOAN_ID", "DUE_DATE", F.explode(unpaid).alias("m")).groupBy("LOAN_ID", "m").agg(F.min("DUE_DATE").alias("oldest"))
+
+    def unpaid(m):
+        return (m > F.col("DUE_DATE")) & (F.col("PAID_TS").isNull() | (F.col("PAID_TS") >= m.cast("timestamp_ntz")))
+
+    overdue = current.select("LOAN_ID", "DUE_DATE", F.explode(F.filter(starts, unpaid)).alias("m"))
+    overdue = overdue.groupBy("LOAN_ID", "m").agg(F.min("DUE_DATE").alias("oldest"))
     loans = current.groupBy("LOAN_ID").agg(F.min("DUE_DATE").alias("first"))
     every = loans.select("LOAN_ID", F.explode(F.filter(starts, lambda m: m > F.col("first"))).alias("m"))
     days = F.coalesce(F.datediff("m", "oldest"), F.lit(0))
-    buckets = every.join(overdue, ["LOAN_ID", "m"], "left").select("LOAN_ID", "m", rp.bucket_of(days).alias("from_bucket"))
+    buckets = every.join(overdue, ["LOAN_ID", "m"], "left")
+    buckets = buckets.select("LOAN_ID", "m", rp.bucket_of(days).alias("from_bucket"))
     following = F.lead("from_bucket").over(Window.partitionBy("LOAN_ID").orderBy("m"))
     moved = buckets.withColumn("to_bucket", following).filter(F.col("m") <= F.lit(last_month))
-    counted = moved.groupBy(F.col("m").alias("month_start"), "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    counted = moved.groupBy(F.col("m").alias("month_start"), "from_bucket", "to_bucket")
+    counted = counted.agg(F.count(F.lit(1)).alias("loans"))
     whole = F.sum("loans").over(Window.partitionBy("month_start", "from_bucket"))
     return counted.withColumn("share", F.col("loans") / whole)
