@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 # Characters of text that one call of an operator's function gets, so that
 # memory depends on neither the number nor the length of a batch's texts.
-GROUP_CHARS = 1 << 24
+GROUP_CHARS = 1 << 22
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"

@@ -1,38 +1,46 @@
-"""Token ids of whole texts, each recurring word encoded once.
+"""Token ids of whole texts.
 
-The tokenizer library spends most of its time on words that it has seen
-before. No token of the supported tokenizers spans two of the chunks below, so
-the ids of a text are those of its chunks in a row. Chunks that are new go to
-the library; the others come from memory.
+The tokenizer library takes most of an encoding job's time. The supported
+vocabularies give the same ids when symbols are joined by rank, which is several
+times faster; whatever is out of the ordinary goes to the library itself.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
 from riskbeam.llm.columns import texts_of, with_columns
 
-# Characters that tokenizers take as white space (Unicode's White_Space).
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# White space is kept: one space belongs to the word after it, longer runs end before that space.
-KEPT = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# White space only divides words.
-DROPPED = re.compile(rf"[^{SPACE}]+")
-REMEMBERED = 400_000
-# Characters of text handled at once.
-HELD = 1 << 21
+# How byte-level tokenizers divide a text.
+DIVIDED = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for lower-case Latin-1 words of tokenizers that drop white space: letters, single digits, the rest.
+LETTERS, DIGITS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe"
+PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS}{DIGITS}]+")
+# Signs for the end of a word's part, and between two words. Texts with any of these go to the library, and so do
+# those with what Python takes for white space and tokenizers don't.
+END, MARK = "\0", "\1"
+SEPARATORS = f"{END}{MARK}\x1c\x1d\x1e\x1f"
+REMEMBERED = 200_000
+
+
+def _bytes_by_sign() -> dict[str, int]:
+    """The byte that each sign of a byte-level vocabulary stands for: printable ones themselves, the rest from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class Encoder:
     """Encodes texts as the ``tokenizers`` library does with ``path``, without added special tokens.
 
     Ids come as bytes, four for each id, little-endian. Special tokens written
-    out in a text count as such, as the library has it. A tokenizer whose words
-    cannot be told apart safely gets every text whole.
+    out in a text count as such, as the library has it. A tokenizer that works
+    otherwise than the supported ones gets every text whole.
     """
 
     def __init__(self, path: str):
@@ -40,48 +48,85 @@ class Encoder:
 
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.chunks = self._chunks(json.loads(self.library.to_str()))
+        parts = json.loads(self.library.to_str())
+        self.spaced = self._keeps_spaces(parts)
         self.memory: dict[str, bytes] = {}
+        if self.spaced is not None:
+            self.ranked = self._ranked(parts["model"], DIVIDED if self.spaced else f"[^{END}]+{END}")
+        if self.spaced is False:
+            self.mark = array("I", self.ranked.encode_ordinary(MARK + END)).tobytes()
+            # With ids of two bytes, and none of the mark's two a zero, it can't be found across two ids.
+            if len(self.mark) != 4 or 0 in self.mark[:2] or len(parts["model"]["vocab"]) > 1 << 16:
+                self.spaced = None
 
     @staticmethod
-    def _chunks(parts: dict) -> re.Pattern | None:
-        normal, split = parts["normalizer"], parts["pre_tokenizer"] or {}
-        steps = split.get("pretokenizers", [split])
+    def _keeps_spaces(parts: dict) -> bool | None:
+        """Whether a space belongs to the word after it; None for tokenizers that are not supported."""
+        normal, split, model = parts["normalizer"], parts["pre_tokenizer"] or {}, parts["model"]
+        joined = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+        ids = [model["vocab"].get(x.replace("</w>", "", x.count("</w>") - 1), -1) for x in joined]
+        if ids != sorted(ids) or ids[:1] == [-1]:
+            return None  # ids don't rise in the order in which symbols are joined
         if not normal and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]:
-            return KEPT
-        kinds = [n["type"] for n in (normal or {}).get("normalizers", [])]
-        if kinds == ["NFC", "Replace", "Lowercase"] and steps[0].get("behavior") == "Removed" and steps[0].get("invert"):
-            return DROPPED
+            return True
+        steps = [step["type"] for step in (normal or {}).get("normalizers", [])]
+        first = split.get("pretokenizers", [{}])[0]
+        if steps == ["NFC", "Replace", "Lowercase"] and first.get("behavior") == "Removed" and first.get("invert"):
+            return False
         return None
 
-    def _library_ids(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    @staticmethod
+    def _ranked(model: dict, pattern: str):
+        """The vocabulary as ranks; the end of a word, where it counts, is a sign of its own."""
+        import tiktoken
+
+        byte, end = _bytes_by_sign(), model["end_of_word_suffix"]
+        ranks = {}
+        for token, number in model["vocab"].items():
+            closed = bool(end) and token.endswith(end)
+            signs = token[: -len(end)] if closed else token
+            if all(sign in byte for sign in signs):
+                ranks[bytes(byte[sign] for sign in signs) + END.encode() * closed] = number
+        return tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        out, begin, held = [], 0, 0
-        for end, text in enumerate(texts, 1):
-            held += len(text)
-            if held >= HELD or end == len(texts):
-                out += self._encode(texts[begin:end])
-                begin, held = end, 0
-        return out
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        split: list[list[str]] = []
-        new: set[str] = set()
-        if len(self.memory) > REMEMBERED:
-            self.memory.clear()
-        for text in texts:
-            whole = self.chunks is None or any(s in text for s in self.special)
-            split.append([text] if whole else self.chunks.findall(text))
-            new.update(split[-1])
-        new -= self.memory.keys()
-        fresh = list(new)
-        self.memory.update(zip(fresh, self._library_ids(fresh), strict=True))
-        return [b"".join(map(self.memory.__getitem__, chunks)) for chunks in split]
+        return [self._encode(text) for text in texts]
+
+    def _encode(self, text: str) -> bytes:
+        if self.spaced is None or any(s in text for s in self.special):
+            return self._whole(text)
+        if self.spaced:
+            return array("I", self.ranked.encode_ordinary(text)).tobytes()
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return b"".join(map(self._by_word, text.split())) if self._splits(text) else self._whole(text)
+        return self._by_memory(text.lower().split()) if self._splits(text) else self._whole(text)
+
+    @staticmethod
+    def _splits(text: str) -> bool:
+        return not any(s in text for s in SEPARATORS)
+
+    def _by_word(self, word: str) -> bytes:
+        """The ids of a word that may have characters beyond Latin-1."""
+        return self._by_memory([word.lower()]) if max(word) <= "\xff" else self._whole(word)
+
+    def _by_memory(self, words: list[str]) -> bytes:
+        """The ids of lower-case Latin-1 words; those not met before are encoded together."""
+        memory = self.memory
+        new = [word for word in set(words) if word not in memory]
+        if len(memory) + len(new) > REMEMBERED:
+            memory.clear()
+            new = list(set(words))
+        if new:
+            ended = [w + END if w.isalpha() else "".join([p + END for p in PARTS.findall(w)]) for w in new]
+            ids = array("I", self.ranked.encode_ordinary((MARK + END).join(ended))).tobytes()
+            memory.update(zip(new, ids.split(self.mark), strict=True))
+        return b"".join(map(memory.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
