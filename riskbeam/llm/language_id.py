@@ -200,21 +200,25 @@ def train_language_network(
 
     It learns from at most ``per_language`` documents of each language, those
     with the smallest hash of ``doc_id``, and ``chars`` characters of each,
-    from a place that the hash picks as well.
+    from a place that the hash picks as well. That is at most a thousand
+    languages' worth of rows, the only ones that reach the driver.
     """
-    labelled = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0))
+    labelled = docs.filter(F.col("lang").isNotNull())
     if usable is not None:
         labelled = labelled.filter(usable)
     drawn = F.xxhash64("doc_id", F.lit(7))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id"))
-    chosen = labelled.select("doc_id", "lang", drawn.alias("drawn")).withColumn("place", place)
-    chosen = chosen.filter(F.col("place") <= per_language).select("doc_id", "lang")
+    # About twice the wanted number of each language have a hash this small; only these are ranked.
+    counts = labelled.groupBy("lang").agg((F.lit(2.0 * per_language + 50) / F.count(F.lit(1))).alias("part"))
+    small = F.shiftrightunsigned("drawn", 11) / F.lit(float(1 << 53)) < F.col("part")
+    ranked = labelled.select("doc_id", "lang", drawn.alias("drawn")).join(counts, "lang").filter(small)
+    chosen = ranked.withColumn("place", place).filter(F.col("place") <= per_language).select("doc_id", "lang")
     begin = F.pmod(drawn, F.greatest(F.length("text") - chars, F.lit(0)) + 1).cast("int") + 1
     # The chosen ids are few however large the table is, so they may go to every task.
     rows = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
         "lang", F.substring(F.col("text"), begin, F.lit(chars)).alias("text")
     )
-    sample = sorted((r.lang, r.text) for r in rows.limit(per_language * 1000).collect())
+    sample = sorted((r.lang, r.text) for r in rows.limit(per_language * 1000).collect() if r.text)
     if not sample:
         return None
     network = LanguageNetwork(sorted({lang for lang, _ in sample}))
