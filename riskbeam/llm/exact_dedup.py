@@ -120,7 +120,8 @@ def drop_exact_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_i
     Rows are found again by key and text, so rows repeated in both count as one.
     """
     same = F.sha2(lower_ascii(F.coalesce(text, F.lit(""))).cast("binary"), 256)
-    kept = exact_duplicates(docs, text, key).filter("kept").select(F.col(key).alias("_key"), F.col("text_sha256").alias("_text"))
+    kept = exact_duplicates(docs, text, key).filter("kept")
+    kept = kept.select(F.col(key).alias("_key"), F.col("text_sha256").alias("_text"))
     found = docs.withColumn("_hash", same).join(
         kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_text")), "left_semi"
     )

@@ -229,7 +229,8 @@ def _by_count(strings: DataFrame, length: int) -> DataFrame:
     again = stored(codes.groupBy("x", "y").count().filter("count > 1").select("x", "y"), "repeated-codes")
     runs = codes.join(again, ["x", "y"]).groupBy("doc", "text", "begin").agg(F.min("i").alias("a"), F.max("i").alias("b"))
     # Both ends hold the anchor, and so does all that lies between.
-    return runs.select("doc", "text", (F.col("begin") + F.col("a")).alias("begin"), (F.col("begin") + F.col("b") + length).alias("end"))
+    begin, end = F.col("begin") + F.col("a"), F.col("begin") + F.col("b") + length
+    return runs.select("doc", "text", begin.alias("begin"), end.alias("end"))
 
 
 def _keyed(docs: DataFrame, *more: str) -> DataFrame:
