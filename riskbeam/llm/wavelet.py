@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskbeam.llm.columns import documents
-from riskbeam.llm.encoding import encode_texts
+from riskbeam.llm.columns import documents, groups, texts_of
+from riskbeam.llm.encoding import encoder_of
 from riskbeam.sources.storage import new_work_dir
 
 # Tokens of one block, the unit that is read and searched at once. A longer document has a longer block.
@@ -126,7 +126,16 @@ class WaveletMatrix:
         return tokens
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[tuple[int | None, bytes]]:
+    """Each row's ``doc_id`` and ids."""
+    encoder, last = encoder_of(tokenizer), end.to_bytes(4, "little")
+    for batch in batches:
+        for part in groups(batch):
+            for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts_of(part)), strict=True):
+                yield doc, ids + last
+
+
+def _blocks(rows: Iterator[tuple[int | None, bytes]], size: int) -> Iterator[pa.RecordBatch]:
     """Blocks of whole documents, in the order of the rows."""
     shard, block = TaskContext.get().partitionId(), 0
     ids: list[bytes] = []
@@ -141,15 +150,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         return pa.RecordBatch.from_arrays([*arrays, pa.array([matrix.planes.tobytes()], pa.binary())], names=names)
 
     held = 0
-    for batch in batches:
-        for doc, tokens in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            tokens = tokens.as_py()
-            if held and held + len(tokens) // 4 > size:
-                yield row()
-                ids, docs, held, block = [], [], 0, block + 1
-            ids.append(tokens)
-            docs.append(doc)
-            held += len(tokens) // 4
+    for doc, tokens in rows:
+        if held and held + len(tokens) // 4 > size:
+            yield row()
+            ids, docs, held, block = [], [], 0, block + 1
+        ids.append(tokens)
+        docs.append(doc)
+        held += len(tokens) // 4
     if ids:
         yield row()
 
@@ -169,8 +176,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int, bloc
     copy. A null ``doc_id`` comes first; a null text has only ``end``.
     """
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    encoded = encode_texts(ordered, tokenizer, end).select("doc_id", "ids")
-    encoded.mapInArrow(lambda batches: _blocks(batches, block), FILE_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(lambda rows: _blocks(_encoded(rows, tokenizer, end), block), FILE_SCHEMA).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
