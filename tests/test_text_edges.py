@@ -78,3 +78,11 @@ def test_feed_headers_in_any_case_and_in_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     inferred = files.scan_csv_inferred(spark, f"{scratch}/feed")
     assert {t for _, t in inferred.dtypes} == {"bigint"} and inferred.count() == 20_000
+
+
+def test_inferred_columns_are_numbers_or_text(spark, scratch):
+    rows = [("1", "1.5", "true", "2024-01-02", "2024-01-02 03:04", "x"), ("2", "2", "false", "2024-01-03", "2024-01-02", "")]
+    spark.createDataFrame(rows, ["a", "b", "c", "d", "e", "f"]).coalesce(1).write.option("header", True).csv(f"{scratch}/in")
+    df = files.scan_csv_inferred(spark, f"{scratch}/in")
+    assert [t for _, t in df.dtypes] == ["bigint", "double", "string", "string", "string", "string"]
+    assert {(r.c, r.d, r.e) for r in df.collect()} == {r[2:5] for r in rows}
