@@ -20,7 +20,8 @@ def lower_ascii(text: Column) -> Column:
 
 
 def fingerprint(block: Column, seed: int) -> Column:
-    return F.xxhash64(block, F.lit(seed))
+    """A code of ``block``. The seed comes first, or blocks with one code would share it under every seed."""
+    return F.xxhash64(F.lit(seed), block)
 
 
 def _blocks(docs: DataFrame, columns: list[str], size: int) -> DataFrame:

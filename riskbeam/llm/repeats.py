@@ -225,7 +225,7 @@ def _by_count(strings: DataFrame, length: int) -> DataFrame:
     part = F.substring("bytes", F.col("i") + 1, F.lit(length))
     codes = strings.select(
         "doc", "text", "begin", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("i"), "bytes"
-    ).select("doc", "text", "begin", "i", F.xxhash64(part).alias("x"), F.xxhash64(part, F.lit(1)).alias("y"))
+    ).select("doc", "text", "begin", "i", F.xxhash64(part).alias("x"), F.xxhash64(F.lit(1), part).alias("y"))
     again = stored(codes.groupBy("x", "y").count().filter("count > 1").select("x", "y"), "repeated-codes")
     runs = codes.join(again, ["x", "y"]).groupBy("doc", "text", "begin").agg(F.min("i").alias("a"), F.max("i").alias("b"))
     # Both ends hold the anchor, and so does all that lies between.

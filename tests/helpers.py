@@ -39,3 +39,15 @@ def assert_same_rows(actual, expected):
     extra = list((a - b).elements())[:5]
     missing = list((b - a).elements())[:5]
     assert not extra and not missing, f"extra={extra}\nmissing={missing}"
+
+
+def blocks_with_one_code() -> list[bytes]:
+    """Two different blocks of 64 bytes with the same ``xxhash64``: the second stripe makes up for the first."""
+    size, p1, p2 = 1 << 64, 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F
+
+    def after(word: int) -> int:
+        x = (42 + p1 + p2 + word * p2) % size
+        return (x << 31 | x >> 33) * p1 % size
+
+    words = [(1, 5), (2, (5 + (after(1) - after(2)) * pow(p2, -1, size)) % size)]
+    return [b"".join(w.to_bytes(8, "little") + bytes(24) for w in pair) for pair in words]

@@ -7,7 +7,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from riskbeam.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, text_identities
+from riskbeam.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, fingerprint, text_identities
+from tests.helpers import blocks_with_one_code
 
 UPPER = {c: c + 32 for c in range(65, 91)}
 
@@ -50,6 +51,12 @@ def test_small_blocks_and_clashing_codes_give_the_same_identities(spark):
     assert all(len(x) == 1 for x in [*by_name.values(), *by_text.values()])
 
 
+def test_another_seed_tells_clashing_blocks_apart(spark):
+    df = spark.createDataFrame([(x,) for x in blocks_with_one_code()], "block binary")
+    assert df.select(F.xxhash64("block")).distinct().count() == 1
+    assert any(df.select(fingerprint(F.col("block"), seed)).distinct().count() == 2 for seed in (0, 1))
+
+
 def test_odd_rows(spark):
     rows = [(None, "a", 1), (None, "a", 1), (3, "A", None), (3, "A", None), (4, None, 2)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, kept int")

@@ -7,7 +7,8 @@ from collections import Counter
 
 import pytest
 
-from riskbeam.llm.repeats import remove_repeats
+from riskbeam.llm.repeats import _by_count, remove_repeats
+from tests.helpers import blocks_with_one_code
 
 
 def expected(texts, length):
@@ -58,3 +59,9 @@ def test_odd_rows(spark):
         (0, 0, 1), (0, 0, 1), (5, 0, 0), (5, 0, 0), (6, 0, 0)
     ]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_counted_strings_with_one_short_code_are_no_repeats(spark):
+    rows = [(i, i, 0, x) for i, x in enumerate(blocks_with_one_code())]
+    strings = spark.createDataFrame(rows, "doc bigint, text bigint, begin int, bytes binary")
+    assert _by_count(strings, 64).count() == 0 and _by_count(strings.unionByName(strings.limit(1)), 64).count() == 1
