@@ -10,10 +10,9 @@ the change in the number of tokens; the sum of what is emitted is the count.
 States and transitions are made when a text first needs them and are kept in a
 table that numpy walks for many chunks of text at once. A *reset* is a position
 that no vocabulary piece can span, such as the start of a word: what was read
-before it no longer matters. A chunk's state map (entry state to exit state and
-count) is therefore constant from its first reset on. Chunks are walked in
-parallel from there, and neighbouring maps are composed by feeding the exit
-state of each into the few characters that precede the next chunk's reset.
+before it no longer matters. Every chunk begins at a reset and ends where the
+next begins, so its first state is known, chunks are walked in parallel, and
+their counts add up. A long run without a reset is one chunk.
 """
 
 from __future__ import annotations
