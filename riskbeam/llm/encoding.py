@@ -26,6 +26,8 @@ PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS
 END, MARK = "\0", "\1"
 SEPARATORS = f"{END}{MARK}\x1c\x1d\x1e\x1f"
 REMEMBERED = 200_000
+# More white space in a row than the joiner by rank can take: it fails at a million.
+LONG_SPACE = re.compile(r"\s{100000,}")
 
 
 def _bytes_by_sign() -> dict[str, int]:
@@ -97,7 +99,7 @@ class Encoder:
         return [self._encode(text) for text in texts]
 
     def _encode(self, text: str) -> bytes:
-        if self.spaced is None or any(s in text for s in self.special):
+        if self.spaced is None or any(s in text for s in self.special) or len(text) >= 100_000 and LONG_SPACE.search(text):
             return self._whole(text)
         if self.spaced:
             return array("I", self.ranked.encode_ordinary(text)).tobytes()
