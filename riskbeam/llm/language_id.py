@@ -9,12 +9,12 @@ texts of all documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +25,13 @@ HIDDEN = 8
 WINDOW = 64
 # Labelled documents of each language, and characters of each, that training may see.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 512
+# Languages that can be learnt, those with the most labelled documents.
+LANGUAGES = 1000
 STEPS, BATCH, RATE = 400, 192, 0.02
 UNKNOWN = "und"
 # Below this mean probability a document's language counts as not recognised.
 MIN_SCORE = 0.4
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 # Windows scored together.
 LANES = 8192
 
@@ -200,8 +202,8 @@ def train_language_network(
 
     It learns from at most ``per_language`` documents of each language, those
     with the smallest hash of ``doc_id``, and ``chars`` characters of each,
-    from a place that the hash picks as well. That is at most a thousand
-    languages' worth of rows, the only ones that reach the driver.
+    from a place that the hash picks as well. Only these rows reach the driver,
+    and only those of the ``LANGUAGES`` most frequent languages.
     """
     labelled = docs.filter(F.col("lang").isNotNull())
     if usable is not None:
@@ -209,7 +211,8 @@ def train_language_network(
     drawn = F.xxhash64("doc_id", F.lit(7))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "doc_id"))
     # About twice the wanted number of each language have a hash this small; only these are ranked.
-    counts = labelled.groupBy("lang").agg((F.lit(2.0 * per_language + 50) / F.count(F.lit(1))).alias("part"))
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
+    counts = F.broadcast(counts.select("lang", (F.lit(2.0 * per_language + 50) / F.col("count")).alias("part")))
     small = F.shiftrightunsigned("drawn", 11) / F.lit(float(1 << 53)) < F.col("part")
     ranked = labelled.select("doc_id", "lang", drawn.alias("drawn")).join(counts, "lang").filter(small)
     chosen = ranked.withColumn("place", place).filter(F.col("place") <= per_language).select("doc_id", "lang")
@@ -218,7 +221,7 @@ def train_language_network(
     rows = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
         "lang", F.substring(F.col("text"), begin, F.lit(chars)).alias("text")
     )
-    sample = sorted((r.lang, r.text) for r in rows.limit(per_language * 1000).collect() if r.text)
+    sample = sorted((r.lang, r.text) for r in rows.collect() if r.text)
     if not sample:
         return None
     network = LanguageNetwork(sorted({lang for lang, _ in sample}))

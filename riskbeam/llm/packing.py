@@ -18,8 +18,8 @@ from riskbeam.sources.storage import stored
 CAPACITY = 2048
 # Items that one task packs: enough that a larger choice would hardly fit better.
 PER_TASK = 500_000
-# Tasks whose underfull bins meet in one task of the next round.
-FAN = 64
+# Bins at least this full are done; the others are items of the next round.
+FULL = 0.98
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -78,24 +78,25 @@ def pack(items: DataFrame, capacity: int = CAPACITY, per_task: int = PER_TASK) -
     """Add ``sequence_id`` and ``offset`` to ``items``, which have a ``length`` from 1 to ``capacity``.
 
     Items of one sequence follow each other without gaps and fill at most
-    ``capacity``. Each task packs some ``per_task`` items by best fit. Of its
-    bins it can leave only one that is at most half full, because two such
-    would fit together. These go to the next round as items, ``FAN`` tasks'
-    into one, until a single task has seen the last; all other bins are done.
-    ``items`` is read twice and should be a stored table.
+    ``capacity``. Each task packs some ``per_task`` items by best fit. Nearly full
+    bins are done. The others go up a tree of rounds as items, where those of
+    several tasks meet, until one task packs all that are left, or a round saves
+    less than one bin in a hundred. So a task never has more than ``per_task``
+    items. ``items`` is read twice and should be a stored table.
     """
-    tasks = max(1, -(-items.count() // per_task))
     bins = items.select(F.array(F.struct(*items.columns)).alias("pieces"), F.col("length").cast("bigint").alias("filled"))
-    done, schema = [], bins.schema
+    done, schema, count = [], bins.schema, items.count()
     while True:
+        tasks = max(1, -(-count // per_task))
         packed = stored(
             bins.repartition(tasks).mapInArrow(lambda batches: _pack(batches, capacity), schema), "packed-bins"
         )
-        if tasks == 1:
+        if tasks == 1 or packed.count() > 0.99 * count:
             done.append(packed)
             break
-        done.append(packed.filter(F.col("filled") * 2 > capacity))
-        bins, tasks = packed.filter(F.col("filled") * 2 <= capacity), -(-tasks // FAN)
+        done.append(packed.filter(F.col("filled") >= FULL * capacity))
+        bins = packed.filter(F.col("filled") < FULL * capacity)
+        count = bins.count()
     every = done[0]
     for more in done[1:]:
         every = every.unionByName(more)

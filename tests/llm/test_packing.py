@@ -30,13 +30,21 @@ def test_ids_equal_the_library(name, texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in ENCODERS[name].encode(texts)] == want
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_two_million_spaces(space):
+    text = f"It's{2_000_000 * space}a word"
+    for name in PATHS:
+        want = LIBRARY[name].encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ENCODERS[name].encode([text])[0], "<u4").tolist() == want
+
+
 def test_best_fit_takes_the_fullest_bin():
     lengths = np.array([6, 5, 4, 3, 2])
     bins = best_fit(lengths, 10)
     assert bins[0] == bins[2] and bins[1] == bins[3] == bins[4]
 
 
-@pytest.mark.parametrize("per_task", [10_000, 40])
+@pytest.mark.parametrize("per_task", [10_000, 250])
 def test_sequences_are_gapless_and_few(spark, per_task):
     items = spark.range(3000).select(
         F.col("id"), (F.pmod(F.xxhash64("id"), F.lit(90)) + 1).alias("length"), F.lit("x").alias("offset_note")
@@ -53,7 +61,7 @@ def test_sequences_are_gapless_and_few(spark, per_task):
             end += length
         assert end <= 100
     least = -(-sum(r.length for r in out) // 100)
-    assert len(sequences) <= least * (1.03 if per_task > 3000 else 1.15)
+    assert len(sequences) <= least * 1.03
 
 
 def test_pieces_of_documents(spark):
