@@ -19,8 +19,8 @@ from riskbeam.plans.kyc import KYC_LATEST_REVIEW_SQL
 from riskbeam.plans.ratings import RATED_ROWS_SQL
 from riskbeam.plans.repayments import DEFAULT_AS_OF, LATE_REPAYMENT_SUMMARY_SQL, LOANS_PER_CUSTOMER_SQL
 from riskbeam.plans.transactions import STRUCTURING_ALERTS_SQL, TXN_DEDUP_SQL
-from riskbeam.sources import keyed
-from riskbeam.sources.publish import replace_table
+from riskbeam.sources.filesystem import FileSystem
+from riskbeam.sources.publish import finish_replacing, merge_into, replace_table
 from riskbeam.sources.storage import join_path, new_work_dir
 from riskbeam.sources.tables import rating_feeds, read_table
 
@@ -91,7 +91,7 @@ def _base_and_changes(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
 
 def merge_changes(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of state rows into the customer state table; returns the visible customers."""
-    state = keyed.merge(spark, table, "ID", batch.select(*ch.STATE_COLUMNS), ch.reduce_state)
+    state = merge_into(spark, table, batch.select(*ch.STATE_COLUMNS), ch.reduce_state)
     return ch.visible_customers(state)
 
 
@@ -105,7 +105,8 @@ def customer_change_apply(spark: SparkSession, tables_dir: str, table: str | Non
     customers, changes = _base_and_changes(spark, tables_dir)
     table = table or new_work_dir(spark, "customer-table")
     batch = ch.change_state(changes)
-    if not keyed.exists(spark, table):
+    finish_replacing(spark, table)
+    if not FileSystem(spark).exists(table):
         # A new table is seeded with the base feed in the same write.
         batch = ch.base_state(customers).unionByName(batch)
     return merge_changes(spark, table, batch)
@@ -139,17 +140,17 @@ def incremental_rating_refresh(
     """
     customers, changes = _base_and_changes(spark, tables_dir)
     table = table or new_work_dir(spark, "ratings-table")
-    if not keyed.exists(spark, table):
+    finish_replacing(spark, table)
+    if not FileSystem(spark).exists(table):
         before = ch.visible_customers(ch.base_state(customers))
-        first = _rate(spark, tables_dir, before, run_stamp(prev_ts))
-        keyed.change(spark, table, "ID", before, lambda _: first)
+        replace_table(_rate(spark, tables_dir, before, run_stamp(prev_ts)), table)
     touched = ch.changed_ids(changes)
     applied = ch.visible_customers(ch.reduce_state(ch.change_state(changes)))  # a last change tells the whole row
     refreshed = _rate(spark, tables_dir, applied, run_stamp(run_ts))
     touched_text = touched.select(F.col("ID").cast("string").alias("ID"))
-    return keyed.change(
-        spark, table, "ID", touched, lambda rows: rows.join(touched_text, "ID", "left_anti").unionByName(refreshed)
-    )
+    kept = spark.read.parquet(table).join(touched_text, "ID", "left_anti")
+    replace_table(kept.unionByName(refreshed), table)
+    return spark.read.parquet(table)
 
 
 def rating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +177,7 @@ def append_run(df: DataFrame, history_table: str, stamp: str) -> None:
 
 def read_history(spark: SparkSession, history_table: str) -> DataFrame | None:
     """The history table: the rows of every run."""
-    return spark.read.parquet(history_table).drop("run") if keyed.exists(spark, history_table) else None
+    return spark.read.parquet(history_table).drop("run") if FileSystem(spark).exists(history_table) else None
 
 
 def ratings_history_append(

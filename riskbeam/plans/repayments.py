@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from riskbeam.operators import repayments as rp
-from riskbeam.sources import keyed
+from riskbeam.sources.publish import merge_into
 from riskbeam.sources.storage import new_work_dir
 from riskbeam.sources.tables import read_table
 
@@ -82,7 +82,7 @@ def repayment_current_state(spark: SparkSession, tables_dir: str, state_table: s
     """
     table = state_table or new_work_dir(spark, "repayment-state")
     deliveries = read_table(spark, tables_dir, "loan_repayments")
-    return keyed.merge(spark, table, "REPAYMENT_ID", deliveries, rp.current_state)
+    return merge_into(spark, table, deliveries, rp.current_state)
 
 
 def late_repayment_summary(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from riskbeam.operators import transactions as tx
-from riskbeam.sources import keyed
+from riskbeam.sources.publish import merge_into
 from riskbeam.sources.storage import new_work_dir
 from riskbeam.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def txn_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) ->
     deliveries leave the same rows.
     """
     table = table or new_work_dir(spark, "txn-dedup")
-    return keyed.merge(spark, table, "TXN_ID", read_table(spark, tables_dir, "account_txns"), tx.dedup)
+    return merge_into(spark, table, read_table(spark, tables_dir, "account_txns"), tx.dedup)
 
 
 def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ one writer per report folder is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskbeam.sources.filesystem import FileSystem
 
@@ -63,6 +63,7 @@ def replace_table(
     """
     fs, path = FileSystem(df.sparkSession), path.rstrip("/")
     aside, run = aside or f"{path}_archive", uuid.uuid4().hex[:12]
+    finish_replacing(df.sparkSession, path, aside)
     write_table(df, f"{aside}/new-{run}", fmt, partition_by)
     fs.mkdirs(path.rpartition("/")[0])
     if fs.exists(path):
@@ -70,6 +71,37 @@ def replace_table(
     fs.rename(f"{aside}/new-{run}", path)
 
 
+def finish_replacing(spark: SparkSession, path: str, aside: str | None = None) -> None:
+    """Move the new files in if a run stopped after it had moved the old ones out."""
+    fs, path = FileSystem(spark), path.rstrip("/")
+    aside = aside or f"{path}_archive"
+    if fs.exists(path):
+        return
+    there = fs.list_dirs(aside)
+    for run in (name.removeprefix("new-") for name in there if name.startswith("new-")):
+        if f"old-{run}" in there:
+            fs.rename(f"{aside}/new-{run}", path)
+            return
+
+
+def merge_into(
+    spark: SparkSession, path: str, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``batch`` into the Parquet table at ``path`` and return the table.
+
+    ``reduce`` turns all rows of a key into those to keep. As long as that
+    depends on the set of rows alone, batches may come twice or in any order. One
+    Spark job reads the table and the batch and writes the new table, which then
+    takes the old one's place; one writer at a time is assumed.
+    """
+    finish_replacing(spark, path)
+    if FileSystem(spark).exists(path):
+        present = spark.read.parquet(path)
+        batch = present.unionByName(batch.select(*present.columns))
+    replace_table(reduce(batch), path)
+    return spark.read.parquet(path)
+
+
 def _archive(fs: FileSystem, src: str, archive: str, label: str) -> None:
     fs.mkdirs(archive)
     fs.rename(src, f"{archive}/{label}-{uuid.uuid4().hex[:12]}")

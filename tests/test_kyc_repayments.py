@@ -10,7 +10,7 @@ from riskbeam.functions.times import compact_time
 from riskbeam.operators import repayments as rp
 from riskbeam.plans import kyc as K
 from riskbeam.plans import repayments as RP
-from riskbeam.sources import keyed
+from riskbeam.sources.publish import merge_into
 from riskbeam.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -47,10 +47,10 @@ def test_current_state_is_order_and_batch_insensitive(spark, small_dir, duck, sc
     expected = rows_of_duck(duck, RP.REPAYMENT_CURRENT_STATE_SQL, rp.REPAYMENT_COLUMNS)
     a, b = deliveries.randomSplit([0.5, 0.5], seed=7)
     table = scratch + "/state"
-    keyed.merge(spark, table, "REPAYMENT_ID", b, rp.current_state)
-    merged = keyed.merge(spark, table, "REPAYMENT_ID", a, rp.current_state)
+    merge_into(spark, table, b, rp.current_state)
+    merged = merge_into(spark, table, a, rp.current_state)
     assert_same_rows(rows_of_spark(merged, rp.REPAYMENT_COLUMNS), expected)
-    again = keyed.merge(spark, table, "REPAYMENT_ID", deliveries, rp.current_state)
+    again = merge_into(spark, table, deliveries, rp.current_state)
     assert_same_rows(rows_of_spark(again, rp.REPAYMENT_COLUMNS), expected)
     once = RP.repayment_current_state(spark, small_dir, state_table=scratch + "/other")
     assert_same_rows(rows_of_spark(once, rp.REPAYMENT_COLUMNS), expected)
