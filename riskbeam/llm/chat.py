@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbeam.llm.encoding import DIVIDED, LONG_SPACE
+from riskbeam.sources.storage import stored
 
 START, SEPARATOR, END = MARKS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 LEARNT = "assistant"
@@ -32,6 +33,8 @@ LEARNT = "assistant"
 TURNS = 1024
 # Bytes of text after which a part is cut at the next turn, and those held before rows are given out.
 PART_BYTES, HELD_BYTES = 1 << 24, 1 << 22
+# Conversation ids, of those in several parts, that may go to every task.
+FEW = 100_000
 
 
 def escaped(text: str) -> str:
@@ -137,8 +140,9 @@ def format_conversations(conversations: DataFrame, vocabulary: str) -> DataFrame
     """
     part = F.greatest(F.floor(F.coalesce("turn", F.lit(0)) / TURNS), F.lit(0)).cast("bigint")
     turns = conversations.select("conv_id", part.alias("part"), "turn", "role", "text")
-    # Reads two number columns; hardly any conversation is that long.
-    long = turns.filter("part > 0").select(F.col("conv_id").alias("_long")).distinct()
+    # Reads two number columns. Hardly any conversation is that long, so this mostly spares the texts a shuffle.
+    long = stored(turns.filter("part > 0").select(F.col("conv_id").alias("_long")).distinct(), "long-conversations")
+    long = F.broadcast(long) if long.count() <= FEW else long
     turns = turns.join(long, F.col("conv_id").eqNullSafe(F.col("_long")), "left").select(
         "conv_id", "part", F.when(F.col("part") > 0, False).otherwise(F.col("_long").isNull()).alias("whole"), "turn", "role", "text"
     )
