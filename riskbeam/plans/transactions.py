@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskbeam.operators import sessions
 from riskbeam.operators import transactions as tx
 from riskbeam.sources.publish import merge_into
 from riskbeam.sources.storage import new_work_dir
@@ -276,3 +277,20 @@ FROM g WHERE txn_date - previous_txn_date >= 90 AND volume_minor >= 1000000
 def dormant_reactivation(spark: SparkSession, tables_dir: str, quiet_days: int = 90) -> DataFrame:
     """Customers silent for months who suddenly move a large volume in a day."""
     return tx.dormant_reactivations(_dedup(spark, tables_dir, "TXN_TS"), quiet_days)
+
+
+# Reference SQL (DuckDB): bursts of activity with the default gap.
+ACTIVITY_SESSIONS_SQL = f"""
+WITH g AS (
+  SELECT *, coalesce(TXN_TS - lag(TXN_TS) OVER w > INTERVAL 6 HOUR, true) AS begins
+  FROM {_DEDUP} d WINDOW w AS (PARTITION BY ID ORDER BY TXN_TS, TXN_ID)
+), s AS (SELECT *, count_if(begins) OVER (PARTITION BY ID ORDER BY TXN_TS, TXN_ID) AS burst FROM g)
+SELECT ID, min(TXN_TS) AS session_start, max(TXN_TS) AS session_end, count(*) AS txns,
+  list_sort(list(DISTINCT CHANNEL)) AS channels, count(DISTINCT COUNTERPARTY_ID) AS counterparties
+FROM s GROUP BY ID, burst
+"""
+
+
+def activity_sessions(spark: SparkSession, tables_dir: str, gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Each customer's transactions in bursts separated by quiet hours."""
+    return sessions.activity_bursts(_dedup(spark, tables_dir, "TXN_TS", "CHANNEL", "COUNTERPARTY_ID"), gap)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from riskbeam.operators import transactions as tx
+from riskbeam.operators.sessions import activity_bursts
 from riskbeam.plans import transactions as T
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -21,6 +22,7 @@ CASES = [
     (T.top_customers_by_volume, T.TOP_CUSTOMERS_BY_VOLUME_SQL),
     (T.dormant_accounts, T.DORMANT_ACCOUNTS_SQL),
     (T.late_arrival_report, T.LATE_ARRIVAL_REPORT_SQL),
+    (T.activity_sessions, T.ACTIVITY_SESSIONS_SQL),
 ]
 
 
@@ -73,3 +75,13 @@ def test_hourly_totals_match_reference_sql(spark, small_dir, duck):
 
     df = tx.hourly_totals(tx.dedup(read_table(spark, small_dir, "account_txns")))
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck, T.HOURLY_TXN_COUNTS_SQL, df.columns))
+
+
+def test_activity_sessions_gap_is_inclusive_and_crosses_midnight(spark):
+    start = datetime(2024, 3, 1, 22)
+    times = [0, 3, 9, 9, 15.001, 40]  # hours; 9 to 15.001 is just over the gap
+    rows = [(n, 1, start + timedelta(hours=h), "AB"[n % 2], n % 3 or None) for n, h in enumerate(times)]
+    txns = spark.createDataFrame(rows, "TXN_ID bigint, ID bigint, TXN_TS timestamp_ntz, CHANNEL string, COUNTERPARTY_ID bigint")
+    got = sorted(tuple(r) for r in activity_bursts(txns).collect())
+    ends = [(0, 9, 4, ["A", "B"], 2), (15.001, 15.001, 1, ["A"], 1), (40, 40, 1, ["B"], 1)]
+    assert got == [(1, start + timedelta(hours=a), start + timedelta(hours=b), *rest) for a, b, *rest in ends]
