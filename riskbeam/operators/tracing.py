@@ -9,7 +9,7 @@ from riskbeam.functions.text import clean_text
 
 LINE = ["ID", "CURRENCY"]
 # Rows of one customer and currency that a cell of its money line is meant to hold.
-ROWS_PER_CELL = 10_000
+ROWS_PER_CELL = 2_000
 
 
 def money_line(txns: DataFrame) -> DataFrame:
