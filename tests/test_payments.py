@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 import duckdb
 import pytest
 
-from riskbeam.operators import cores, tracing
+from riskbeam.operators import cores, payments, tracing
 from riskbeam.plans import payments as jobs
 from riskbeam.plans.transactions import risk_country_counterparty_txns
 from tests.conftest import data_dir
@@ -121,3 +121,9 @@ def test_cores_of_a_long_chain_and_two_groups(spark):
     both = [(a, b) for a, b in links] + [(b, a) for a, b in links]
     got = cores.core_groups(spark.createDataFrame(both, "node bigint, partner bigint"), 4).collect()
     assert {r["node"]: (r["partners"], r["core"], r["group_id"]) for r in got} == _cores(links, 4)
+
+
+def test_empty_tables_give_no_rows(spark, small_dir):
+    none = spark.read.parquet(f"{small_dir}/payment_orders.parquet").limit(0)
+    assert payments.round_trips(none).isEmpty() and payments.recurring(none, jobs.DEFAULT_AS_OF).isEmpty()
+    assert cores.core_groups(spark.createDataFrame([], "node bigint, partner bigint"), 2).isEmpty()

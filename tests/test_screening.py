@@ -106,3 +106,12 @@ def test_mentions_with_nulls_repeats_and_one_word(spark):
 def test_words_hold_letters_and_digits_only(text):
     for word in split_words(text):
         assert word and all(unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" for c in word)
+
+
+def test_an_empty_watchlist_finds_nobody(spark, small_dir):
+    txns, names, watchlist = (
+        spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("account_txns", "counterparty_names", "watchlist")
+    )
+    assert screening.screen_counterparties(txns, names, watchlist.limit(0)).isEmpty()
+    texts = spark.createDataFrame([("t", 1, "to Ann")], "source string, record_id bigint, text string")
+    assert screening.mentions(texts, watchlist.limit(0)).isEmpty()
