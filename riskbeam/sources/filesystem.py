@@ -6,6 +6,8 @@ so every such call is confined to this module.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,15 @@ class FileSystem:
             s.getPath().getName() for s in self._fs(path).listStatus(self._path(path)) if s.isDirectory()
         )
 
+    def size(self, path: str) -> int:
+        """Bytes of all files at or below ``path``."""
+        return self._fs(path).getContentSummary(self._path(path)).getLength()
+
+    def modified(self, path: str) -> datetime:
+        """When ``path`` was last changed, in UTC without a time zone."""
+        millis = self._fs(path).getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, timezone.utc).replace(tzinfo=None)
+
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 

@@ -53,18 +53,26 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv", partition_by: Sequen
 
 
 def replace_table(
-    df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), aside: str | None = None
+    df: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: Sequence[str] = (),
+    aside: str | None = None,
+    run_id: str | None = None,
 ) -> None:
     """Write ``df`` so that ``path`` holds its rows and nothing else.
 
     The new files are written beside the target and moved in once complete. What
     was there before is moved to ``aside`` (default: ``<path>_archive``), so
-    nothing is deleted and a failed write leaves the target as it was.
+    nothing is deleted and a failed write leaves the target as it was. A
+    ``run_id`` is kept with the files, as ``publish_snapshot`` does.
     """
     fs, path = FileSystem(df.sparkSession), path.rstrip("/")
     aside, run = aside or f"{path}_archive", uuid.uuid4().hex[:12]
     finish_replacing(df.sparkSession, path, aside)
     write_table(df, f"{aside}/new-{run}", fmt, partition_by)
+    if run_id is not None:
+        fs.write_text(f"{aside}/new-{run}/{RUN_MARKER}", run_id)
     fs.mkdirs(path.rpartition("/")[0])
     if fs.exists(path):
         fs.rename(path, f"{aside}/old-{run}")
@@ -119,6 +127,13 @@ def recover(spark, path: str) -> None:
         fs.rename(p["backup"], p["live"])
 
 
+def replaced_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders with what was once at ``path``: the backup and the archive, without writes that never went live."""
+    fs, p = FileSystem(spark), _paths(path)
+    archived = [f"{p['archive']}/{name}" for name in fs.list_dirs(p["archive"]) if name.startswith(("old-", "backup-"))]
+    return [p["backup"], *archived] if fs.exists(p["backup"]) else archived
+
+
 def published_run(spark, path: str) -> str | None:
     """The run id recorded in the live folder, if any."""
     return FileSystem(spark).read_text(_paths(path)["live"] + "/" + RUN_MARKER)
