@@ -16,8 +16,8 @@ def normalize_review_times(reviews: DataFrame) -> DataFrame:
     """Compact review times read as timestamps; unreadable ones marked invalid.
 
     One projection over the source columns: the output has both ``REVIEW_TS``
-    and ``review_ts``, which Spark's case-insensitive resolution could not
-    tell apart in a later step.
+    and ``review_ts``. Later steps can tell them apart, and write them, if
+    ``reviews`` was read by a case-aware session (``sources.tables.case_aware``).
     """
     ts = compact_time(reviews["REVIEW_TS"])
     return reviews.select(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskbeam.operators import kyc
 from riskbeam.operators import rating as rating_ops
 from riskbeam.plans.ratings import RATED_ROWS_SQL
-from riskbeam.sources.tables import rating_feeds, read_table
+from riskbeam.sources.tables import case_aware, rating_feeds, read_table
 
 # Reviews older than this many months before the reference time are overdue.
 DEFAULT_REVIEW_MONTHS = 12
@@ -60,7 +60,7 @@ FROM ({KYC_LATEST_REVIEW_SQL}) x WHERE pep_flag = 'Y' OR sanctions_hit = 'Y'
 
 def normalize_review_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact KYC review times as timestamps, unreadable ones marked invalid."""
-    return kyc.normalize_review_times(read_table(spark, tables_dir, "kyc_reviews"))
+    return kyc.normalize_review_times(read_table(case_aware(spark), tables_dir, "kyc_reviews"))
 
 
 def kyc_latest_review(spark: SparkSession, tables_dir: str) -> DataFrame:

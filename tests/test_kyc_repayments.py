@@ -33,6 +33,21 @@ def test_job_matches_reference_sql(spark, small_dir, duck, job, sql):
     assert_same_rows(rows_of_spark(df), rows_of_duck(duck, sql, df.columns))
 
 
+def test_normalized_times_can_be_written(spark, scratch):
+    rows = [(1, 7, "20240305"), (2, 7, "x"), (3, 8, None)]
+    spark.createDataFrame(rows, "REVIEW_ID bigint, ID bigint, REVIEW_TS string").write.parquet(f"{scratch}/kyc_reviews.parquet")
+    times = K.normalize_review_times(spark, scratch)
+    times.write.parquet(f"{scratch}/times")
+    back = times.sparkSession.read.parquet(f"{scratch}/times")
+    assert back.columns == ["REVIEW_ID", "ID", "REVIEW_TS", "review_ts", "review_text", "valid"]
+    assert_same_rows(rows_of_spark(back), [
+        (1, 7, "20240305", datetime(2024, 3, 5), "2024-03-05 00:00:00.000", True),
+        (2, 7, "x", None, None, False), (3, 8, None, None, None, False),
+    ])
+    assert times.filter("review_ts IS NULL").count() == 2
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_compact_times(spark):
     values = ["202403051430", "20240305", "202403051", "202403", "20240230", "20240305143059",
               " 20240305", "202403052400", "20240300", "", None]
