@@ -84,6 +84,32 @@ def hourly_totals(txns: DataFrame) -> DataFrame:
     )
 
 
+def sums_until(events: DataFrame) -> DataFrame:
+    """Add ``s_amt`` and ``s_cnt``: ``w_amt`` and ``w_cnt`` summed up to and including the event's time ``at``.
+
+    Sums are those of the event's ``ID`` and ``CURRENCY``. ``bucket`` is the
+    time bucket of ``at``: a window inside each bucket and one over the
+    buckets' totals, so no task holds a customer's whole history.
+    """
+    keys = ["ID", "CURRENCY", "bucket"]
+    within = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    events = events.select(
+        "*",
+        F.sum("w_amt").over(within).alias("in_amt"),
+        F.sum("w_cnt").over(within).alias("in_cnt"),
+    )
+    buckets = events.groupBy(*keys).agg(F.sum("w_amt").alias("b_amt"), F.sum("w_cnt").alias("b_cnt"))
+    before = Window.partitionBy("ID", "CURRENCY").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        *keys,
+        F.coalesce(F.sum("b_amt").over(before), F.lit(0)).alias("pre_amt"),
+        F.coalesce(F.sum("b_cnt").over(before), F.lit(0)).alias("pre_cnt"),
+    )
+    sums = events.join(buckets, keys, "inner")
+    sums = sums.withColumns({"s_amt": F.col("pre_amt") + F.col("in_amt"), "s_cnt": F.col("pre_cnt") + F.col("in_cnt")})
+    return sums.drop("in_amt", "in_cnt", "pre_amt", "pre_cnt")
+
+
 def rolling_debits(txns: DataFrame, days: int = 30, bucket: str = "hour") -> DataFrame:
     """Each transaction's same-currency debit total over ``(TXN_TS - days, TXN_TS]``.
 
@@ -131,28 +157,7 @@ def rolling_debits(txns: DataFrame, days: int = 30, bucket: str = "hour") -> Dat
     events = events.groupBy(*keys, "TXN_ID", "TXN_TS", "at", "probe").agg(
         F.max("w_amt").alias("w_amt"), F.max("w_cnt").alias("w_cnt")
     )
-    within = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.select(
-        "*",
-        F.sum("w_amt").over(within).alias("in_amt"),
-        F.sum("w_cnt").over(within).alias("in_cnt"),
-    )
-    buckets = events.groupBy(*keys).agg(F.sum("w_amt").alias("b_amt"), F.sum("w_cnt").alias("b_cnt"))
-    before = Window.partitionBy("ID", "CURRENCY").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        *keys,
-        F.coalesce(F.sum("b_amt").over(before), F.lit(0)).alias("pre_amt"),
-        F.coalesce(F.sum("b_cnt").over(before), F.lit(0)).alias("pre_cnt"),
-    )
-    prefix = events.join(buckets, keys, "inner").select(
-        "TXN_ID",
-        "ID",
-        "CURRENCY",
-        "TXN_TS",
-        "probe",
-        (F.col("pre_amt") + F.col("in_amt")).alias("s_amt"),
-        (F.col("pre_cnt") + F.col("in_cnt")).alias("s_cnt"),
-    )
+    prefix = sums_until(events)
     sign = F.when(F.col("probe"), F.lit(-1)).otherwise(F.lit(1))
     return prefix.groupBy("TXN_ID", "ID", "CURRENCY", "TXN_TS").agg(
         F.sum(sign * F.col("s_amt")).cast("bigint").alias("rolling_debit_minor"),

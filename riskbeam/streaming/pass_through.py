@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam.functions.text import clean_text
+from riskbeam.functions.times import ntz_literal
+from riskbeam.operators.transactions import sums_until
 from riskbeam.sources.storage import join_path, new_work_dir
+from riskbeam.streaming import sinks
+from riskbeam.streaming.sinks import BATCH_COLUMN
 from riskbeam.streaming.sources import stored_table_stream
 
 CREDIT = ["TXN_ID", "ID", "CURRENCY", "TXN_TS", "AMOUNT_MINOR"]
+ALERT = (
+    "TXN_ID bigint, ID bigint, CURRENCY string, TXN_TS timestamp_ntz, AMOUNT_MINOR bigint, payouts bigint, paid_out_minor bigint"
+)
 
 # Reference SQL (DuckDB): credits nearly all paid out within 24 hours, default parameters.
 PASS_THROUGH_SQL = """
@@ -22,26 +31,49 @@ GROUP BY ALL HAVING sum(d.AMOUNT_MINOR) * 100 >= 90 * c.AMOUNT_MINOR
 """
 
 
-def payouts(txns: DataFrame, min_credit_minor: int, hours: int) -> DataFrame:
-    """Each large credit with each debit of the same customer and currency at most ``hours`` later.
+def relevant(txns: DataFrame, min_credit_minor: int) -> DataFrame:
+    """The debits and the large credits among ``txns``."""
+    debit = clean_text("DIRECTION") == "DR"
+    large = (clean_text("DIRECTION") == "CR") & (F.col("AMOUNT_MINOR") >= min_credit_minor)
+    known = F.col("ID").isNotNull() & F.col("CURRENCY").isNotNull() & F.col("TXN_TS").isNotNull()
+    return txns.filter(known & (debit | large)).select(*CREDIT, debit.alias("debit"))
+
 
-    The stream is joined with itself. A credit waits in every hour in which it
-    may be paid out, so the state and work of a busy customer are spread by the
-    hour. Rows count however late they come, so the state has no watermark and
-    grows with the transactions; on a cluster it belongs in the RocksDB state store.
+def payouts(rows: DataFrame, hours: int) -> DataFrame:
+    """Number and sum of the debits at most ``hours`` after each credit, same customer and currency.
+
+    They are what the customer's debits sum up to by the end of that time, less
+    what they did at the credit. So a busy customer's credits never meet all of
+    its debits. Credits without payouts are left out.
     """
-    way, hour = clean_text("DIRECTION"), F.date_trunc("hour", "TXN_TS")
-    waiting = F.transform(F.sequence(F.lit(0), F.lit(hours)), lambda h: hour + F.make_dt_interval(F.lit(0), h))
-    credits = txns.filter((way == "CR") & (F.col("AMOUNT_MINOR") >= min_credit_minor))
-    credits = credits.select(*CREDIT, F.explode(waiting).alias("hour"))
-    debits = txns.filter(way == "DR").select(
-        F.col("ID").alias("payer"), F.col("CURRENCY").alias("paid_in"), hour.alias("paid_hour"),
-        F.col("TXN_ID").alias("payout_id"), F.col("TXN_TS").alias("paid_ts"), F.col("AMOUNT_MINOR").alias("paid_minor"),
-    )
-    same = (F.col("ID") == F.col("payer")) & (F.col("CURRENCY") == F.col("paid_in")) & (F.col("hour") == F.col("paid_hour"))
+    rows, debit = rows.select(*CREDIT, "debit").distinct(), F.col("debit")
     until = F.col("TXN_TS") + F.make_dt_interval(F.lit(0), F.lit(hours))
-    in_time = (F.col("paid_ts") > F.col("TXN_TS")) & (F.col("paid_ts") <= until)
-    return credits.join(debits, same & in_time).select(*CREDIT, "payout_id", "paid_minor")
+    times = F.when(debit, F.array("TXN_TS")).otherwise(F.array("TXN_TS", until))
+    events = rows.select("*", F.posexplode(times).alias("end", "at")).select(
+        "*", F.date_trunc("hour", "at").alias("bucket"),
+        F.when(debit, F.coalesce("AMOUNT_MINOR", F.lit(0))).otherwise(0).alias("w_amt"), debit.cast("bigint").alias("w_cnt"),
+    )
+    sign = 2 * F.col("end") - 1
+    found = sums_until(events).filter(~debit).groupBy(*CREDIT).agg(
+        F.sum(sign * F.col("s_cnt")).alias("payouts"), F.sum(sign * F.col("s_amt")).alias("paid_out_minor")
+    )
+    return found.filter(F.col("payouts") > 0)
+
+
+def changed_credits(rows: DataFrame, batch_id: int, hours: int) -> DataFrame:
+    """Payouts so far of every credit that the transactions of a batch may have changed.
+
+    ``rows`` are the transactions of all batches. Those that count are of the
+    batch's customers and at most ``hours`` before or after its times.
+    """
+    new, old = rows.filter(F.col(BATCH_COLUMN) == batch_id), rows.filter(F.col(BATCH_COLUMN) < batch_id)
+    first, last = new.agg(F.min("TXN_TS"), F.max("TXN_TS")).first()
+    if first is None:
+        return payouts(new, hours)
+    begin, end = ntz_literal(first - timedelta(hours=hours)), ntz_literal(last + timedelta(hours=hours))
+    near = old.filter(F.col("TXN_TS").between(begin, end))
+    near = near.join(new.select("ID", "CURRENCY").distinct(), ["ID", "CURRENCY"], "left_semi")
+    return payouts(new.unionByName(near), hours).filter(F.col("TXN_TS") <= ntz_literal(last))
 
 
 def run_pass_through(
@@ -50,20 +82,26 @@ def run_pass_through(
 ) -> DataFrame:
     """Process all that ``source`` has and return the alerts so far.
 
-    Payouts are appended to a table whose log takes each batch once, so a
+    Each micro-batch adds its transactions to a table, the state, and writes
+    the payouts of the credits it changed. Both are kept by batch id, so a
     restart with the same ``work_dir`` neither loses nor repeats any. Replayed
-    transactions repeat payouts, and equal ones count once here. A later payout
-    raises its credit's sum, or brings it over the limit.
+    transactions count once. A later payout, however late, raises its credit's
+    sum, or brings it over the limit.
     """
     work_dir = work_dir or new_work_dir(spark, "pass-through")
-    found = payouts(source, min_credit_minor, hours)
-    table = join_path(work_dir, "payouts")
-    stream = found.writeStream.format("parquet").option("path", table).queryName("pass_through")
+    seen, credits = join_path(work_dir, "transactions"), join_path(work_dir, "credits")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        sinks.batch_writer(seen)(batch, batch_id)
+        rows = sinks.read_rows(batch.sparkSession, seen)
+        sinks.batch_writer(credits)(changed_credits(rows, batch_id, hours), batch_id)
+
+    stream = relevant(source, min_credit_minor).writeStream.foreachBatch(take).queryName("pass_through")
     stream.option("checkpointLocation", join_path(work_dir, "checkpoint")).trigger(availableNow=True).start().awaitTermination()
-    alerts = spark.read.schema(found.schema).parquet(table).distinct().groupBy(*CREDIT).agg(
-        F.count(F.lit(1)).alias("payouts"), F.sum("paid_minor").alias("paid_out_minor")
-    )
-    return alerts.filter(F.col("paid_out_minor") * 100 >= F.col("AMOUNT_MINOR") * percent)
+    found = sinks.read_keyed(spark, credits, CREDIT)
+    if found is None:
+        return spark.createDataFrame([], ALERT)
+    return found.filter(F.col("paid_out_minor") * 100 >= F.col("AMOUNT_MINOR") * percent)
 
 
 def streaming_pass_through(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def _latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(latest).select(*keys, F.col(f"s.{BATCH_COLUMN}"), *[F.col(f"s.{c}") for c in others])
 
 
-def _rows(spark: SparkSession, table: str) -> DataFrame | None:
+def read_rows(spark: SparkSession, table: str) -> DataFrame | None:
     """The compacted snapshot (if any) plus every batch written after it."""
     snapshot = versioned.read_current(spark, join_path(table, "compacted"))
     covered = -1
@@ -70,7 +70,7 @@ def _rows(spark: SparkSession, table: str) -> DataFrame | None:
 
 def read_keyed(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame | None:
     """The current table: per key, the row written by the latest micro-batch."""
-    rows = _rows(spark, table)
+    rows = read_rows(spark, table)
     if rows is None:
         return None
     return _latest_per_key(rows, keys).drop(BATCH_COLUMN)
@@ -84,6 +84,6 @@ def compact(spark: SparkSession, table: str, keys: Sequence[str]) -> None:
     written after it. Nothing is deleted, and compacting while the stream
     runs is safe: a batch written meanwhile has a higher id and is still read.
     """
-    rows = _rows(spark, table)
+    rows = read_rows(spark, table)
     if rows is not None:
         versioned.write_version(_latest_per_key(rows, keys), join_path(table, "compacted"))
