@@ -3,7 +3,7 @@
 Both jobs are equi-joins: what may match shares an exact piece, so no name is
 compared with the whole list. The list is one bounded table for all customers.
 Its pieces are sent to every executor while there are at most ``MOST_SENT`` of
-them; a longer list is joined by a shuffle.
+them; a longer list is sent in parts or joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -33,23 +33,35 @@ def _sent(pieces: DataFrame) -> DataFrame:
     return F.broadcast(pieces) if pieces.count() <= MOST_SENT else pieces
 
 
-def _places(chars_per_edit: int) -> list[tuple[int, int, int, int, int]]:
-    """Where a name may hold a piece of a listed name: length, listed length, piece, start from 1, piece length.
+def _parts(sizes: dict[int, int]) -> list[list[int]]:
+    """Lengths put together while their pieces are at most ``MOST_SENT``; a length with more stays alone."""
+    parts, room = [], 0
+    for length, n in sorted(sizes.items()):
+        if n > room:
+            parts.append([])
+            room = MOST_SENT
+        parts[-1].append(length)
+        room -= n
+    return parts
+
+
+def _places(chars_per_edit: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Where a name may hold a piece of a listed name: length, listed length, pieces, piece, start from 1, piece length.
 
     If the piece moved by ``moved`` characters, that took as many edits before
     it, and what remains of the difference in length took edits after it.
     """
     places = []
     for listed in range(1, PLACED + 1):
-        pieces = listed // (chars_per_edit - 1) + 1
         for length in range(1, listed * chars_per_edit // (chars_per_edit - 1) + 1):
             edits = max(length, listed) // chars_per_edit
-            for piece in range(pieces):
-                begin, end = piece * listed // pieces, (piece + 1) * listed // pieces
+            cuts = edits + 1
+            for piece in range(cuts):
+                begin, end = piece * listed // cuts, (piece + 1) * listed // cuts
                 for moved in range(-edits, edits + 1):
                     fits = 0 <= begin + moved and end + moved <= length
                     if fits and abs(moved) + abs(length - listed - moved) <= edits:
-                        places.append((length, listed, piece, begin + moved + 1, end - begin))
+                        places.append((length, listed, cuts, piece, begin + moved + 1, end - begin))
     return places
 
 
@@ -57,10 +69,11 @@ def similar_names(forms: DataFrame, listed: DataFrame, chars_per_edit: int = 8)
     """Pairs of a ``form`` and a ``listed`` form with at most one edit for each ``chars_per_edit`` characters.
 
     An edit inserts, deletes or replaces one character; the longer form counts.
-    A listed form of n characters has at most n / (chars_per_edit - 1) edits to
-    any partner. It is cut into one piece more than that, so one piece must be
-    in the partner unchanged. Names look the pieces up at the few places that
-    they can have moved to. Listed names over ``PLACED`` characters are rare:
+    A listed form is cut into one piece more than the edits allowed, so one piece
+    must be in the partner unchanged. That number depends on the partner's length
+    too, and is at most n / (chars_per_edit - 1) for n characters: the form is cut
+    in each way there may be, as fewer, longer pieces have fewer chance partners.
+    Names look the pieces up at the few places that they can have moved to. Listed names over ``PLACED`` characters are rare:
     their pieces have one length and are looked up at every place. The edits of
     all pairs found are then counted. A pair may come several times.
     """
@@ -72,37 +85,50 @@ def similar_names(forms: DataFrame, listed: DataFrame, chars_per_edit: int = 8)
     start = F.floor(F.col("piece") * size / cuts)
     end = F.floor((F.col("piece") + 1) * size / cuts)
     placed = size <= PLACED
+    most = F.floor(size / (chars_per_edit - 1)) + 1
+    least = F.when(placed, F.floor(size / chars_per_edit) + 1).otherwise(most)
     pieces = (
-        listed.select("listed", (F.floor(size / (chars_per_edit - 1)) + 1).alias("cuts"))
+        listed.select("listed", F.explode(F.sequence(least, most)).alias("cuts"))
         .select("listed", "cuts", F.explode(F.sequence(F.lit(0), cuts - 1)).alias("piece"))
         .select(
             "listed",
             F.when(placed, size).otherwise(0).alias("listed_length"),
+            F.when(placed, cuts).otherwise(0).cast("int").alias("cuts"),
             F.when(placed, F.col("piece")).otherwise(0).cast("int").alias("piece"),
             F.substring("listed", start + 1, F.when(placed, end - start).otherwise(part)).alias("text"),
             start.cast("int").alias("start"),
         )
     )
-    pieces, key = _sent(pieces), ["listed_length", "piece", "text"]
-    places = forms.sparkSession.createDataFrame(
-        _places(chars_per_edit), "length int, listed_length int, piece int, at int, size int"
-    )
-    at_places = forms.join(F.broadcast(places), F.length("form") == F.col("length")).select(
-        "form", "listed_length", "piece", F.substring("form", F.col("at"), F.col("size")).alias("text")
-    )
+    pieces, key = stored(pieces, "listed-pieces"), ["listed_length", "cuts", "piece", "text"]
     longer = forms.filter(F.length("form") > PLACED - PLACED // chars_per_edit)
     parts = F.transform(
         F.sequence(F.lit(0), F.length("form") - part),
         lambda i: F.struct(i.alias("at"), F.substring("form", i + 1, F.lit(part)).alias("text")),
     )
-    anywhere = longer.select("form", F.lit(0).alias("listed_length"), F.lit(0).alias("piece"), F.inline(parts))
+    none = [F.lit(0).alias(c) for c in ("listed_length", "cuts", "piece")]
+    anywhere = longer.select("form", *none, F.inline(parts))
     edits = F.floor(F.greatest(F.length("form"), size) / chars_per_edit)
     moved, longer_by = F.col("at") - F.col("start"), F.length("form") - size
-    long_pairs = anywhere.join(pieces, key).filter(F.abs(moved) + F.abs(longer_by - moved) <= edits)
-    pairs = at_places.join(pieces, key).select("form", "listed")
-    pairs = pairs.unionByName(long_pairs.select("form", "listed").distinct())
-    counted = pairs.select("form", "listed", F.levenshtein("form", "listed").alias("edits"))
-    return counted.filter(F.col("edits") <= edits)
+    long_pairs = anywhere.join(_sent(pieces.filter("listed_length = 0")), key).filter(F.abs(moved) + F.abs(longer_by - moved) <= edits)
+    pairs = long_pairs.select("form", "listed").distinct()
+    # A name looks for each listed length apart. So a long list is sent in parts, and no look-up is made twice.
+    sizes = {row.listed_length: row["count"] for row in pieces.filter("listed_length > 0").groupBy("listed_length").count().collect()}
+    places = _places(chars_per_edit)
+    for lengths in _parts(sizes):
+        part = pieces.filter(F.col("listed_length").isin(lengths))
+        if sum(sizes[n] for n in lengths) <= MOST_SENT:
+            part = F.broadcast(part)
+        where = forms.sparkSession.createDataFrame(
+            [place for place in places if place[1] in lengths],
+            "length int, listed_length int, cuts int, piece int, at int, size int",
+        )
+        at_places = forms.join(F.broadcast(where), F.length("form") == F.col("length")).select(
+            "form", "listed_length", "cuts", "piece", F.substring("form", F.col("at"), F.col("size")).alias("text")
+        )
+        pairs = pairs.unionByName(at_places.join(part, key).select("form", "listed"))
+    # Counting stops at the edits allowed, and gives -1 beyond.
+    allowed = f"int(floor(greatest(length(form), length(listed)) / {chars_per_edit}))"
+    return pairs.select("form", "listed", F.expr(f"levenshtein(form, listed, {allowed})").alias("edits")).filter("edits >= 0")
 
 
 def screen_counterparties(

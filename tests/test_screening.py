@@ -78,6 +78,20 @@ def test_similar_names_of_every_length(spark):
     assert {tuple(r) for r in got.distinct().collect()} == expected
 
 
+def test_a_long_list_is_sent_in_parts(spark, monkeypatch):
+    names = ["ann lee", "anna leeds", "anna leed", "bo", "carl otto von stein", "carl oto von stein", "x" * 50, "x" * 49 + "y"]
+    forms = spark.createDataFrame([(n,) for n in names], "form string")
+
+    def found():
+        return {tuple(row) for row in screening.similar_names(forms, forms.withColumnRenamed("form", "listed")).collect()}
+
+    whole = found()
+    assert {("anna leed", "anna leeds", 1), ("carl oto von stein", "carl otto von stein", 1)} < whole
+    monkeypatch.setattr(screening, "MOST_SENT", 4)
+    assert screening._parts({3: 2, 5: 2, 6: 9, 8: 1}) == [[3, 5], [6], [8]]
+    assert found() == whole
+
+
 def test_mentions_are_those_of_a_plain_search(spark, small_dir):
     texts = _rows(small_dir, """SELECT 'txn', TXN_ID, REMARKS FROM {account_txns} WHERE REMARKS IS NOT NULL UNION
                                 SELECT 'order', ORDER_ID, DETAILS FROM {payment_orders} WHERE DETAILS IS NOT NULL""")
