@@ -87,6 +87,18 @@ def test_pagerank_small_graph(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_needs_few_rounds(spark, monkeypatch):
+    """A long chain with a zero-weight end: repeating the formula alone takes over 100 rounds."""
+    monkeypatch.setattr(graph, "MAX_ROUNDS", 50)
+    w = {(i + 1, i): 10 + i % 7 for i in range(1, 60)} | {(101, 100): 0}
+    edges = spark.createDataFrame([(a, b, x) for (a, b), x in w.items()], "hi bigint, lo bigint, weight bigint")
+    seeds = spark.createDataFrame([(1,), (30,), (100,)], "ID bigint")
+    got = {r["ID"]: r["score"] for r in graph.personalized_pagerank(edges, seeds).collect()}
+    want = _pagerank_brute_force(w, [1, 30, 100])
+    assert set(got) == set(want) and min(got.values()) >= 0
+    assert sum(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
 def test_sketches_within_bounds(spark, small_dir):
     con = duckdb.connect()
     exact = dict(con.execute(f"""SELECT ID, count(DISTINCT COUNTERPARTY_ID) FROM '{small_dir}/account_txns.parquet'
