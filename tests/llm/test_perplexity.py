@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskbeam.llm import perplexity
-from riskbeam.llm.perplexity import GRAMS, SYMBOLS, NgramModel, grams, judge_quality, text_figures
+from riskbeam.llm.perplexity import ORDER, SYMBOLS, count_grams, fit_models, grams, judge_quality, text_figures
 
 
 def by_definition(text):
@@ -36,14 +37,43 @@ def test_grams_do_not_cross_texts():
     assert lengths.tolist() == [3, 0, 1, 4] and together.tolist() == apart.tolist()
 
 
-def test_probabilities_add_up_to_one():
-    keys = np.random.default_rng(1).zipf(1.3, 4000) % GRAMS
+def test_grams_are_of_the_real_characters(spark):
+    texts = ["Ab1 ab2", "\u4e00\u4e1f \U0001f600\U0001f601", "ab1 #$", "a\tb\nc d"]
+    want = Counter(
+        padded[i : i + 2 * ORDER]
+        for padded in (("   " + t).encode("utf-16-be") for t in texts * 3)
+        for i in range(0, len(padded) - 2 * ORDER + 1, 2)
+    )
+    docs = spark.createDataFrame([(t, 1) for t in texts * 3], "text string, model int").repartition(3)
+    got = {r.gram.to_bytes(8, "big", signed=True): r["count"] for r in count_grams(docs).collect()}
+    assert got == want
+
+
+def test_probabilities_add_up_to_one(spark):
+    keys = np.random.default_rng(1).zipf(1.3, (4000, ORDER)) % 300 @ SYMBOLS ** np.arange(ORDER)
     seen, counts = np.unique(keys, return_counts=True)
-    model = NgramModel.fit(seen[::-1], counts[::-1])
-    for context in [*(seen[:20] // SYMBOLS), 5, 999]:
-        chances = np.exp(model.score(context * SYMBOLS + np.arange(SYMBOLS)))
-        assert abs(chances.sum() - 1) < 1e-4
-    assert model.score(seen[:1])[0] > model.score(np.array([GRAMS - 7]))[0]
+    rows = [(m, k, m * c) for m in (1, 2) for k, c in zip(seen.tolist(), counts.tolist(), strict=True)]
+    models = fit_models(spark.createDataFrame(rows, "model int, gram bigint, count bigint"))
+    assert len(models) == ORDER and models[-1].count() == len(rows)
+    for length, model in enumerate(models):
+        after = {}
+        for r in model.collect():
+            after.setdefault((r.model, r.gram >> 16), []).append(r)
+            assert r.chance > r.weight * r.below > 0  # more than if it had not been seen there
+        for found in after.values():  # those not seen share what the order below leaves them
+            unseen = 1 - sum(r.below for r in found)
+            assert abs(sum(r.chance for r in found) + found[0].weight * unseen - 1) < 1e-9, length
+
+
+def test_rare_grams_count_like_frequent_ones(spark, monkeypatch):
+    random.seed(6)
+    rows = [(i, "".join(random.choices("abcdé \u4e00", [9, 5, 3, 2, 1, 3, 1], k=400)), "xy"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    want = {r.doc_id: r.perplexity for r in judge_quality(docs).collect()}
+    for common in (0, 300):
+        monkeypatch.setattr(perplexity, "COMMON", common)
+        got = {r.doc_id: r.perplexity for r in judge_quality(docs).collect()}
+        assert got.keys() == want.keys() and all(abs(got[i] / want[i] - 1) < 1e-5 for i in want)
 
 
 def test_gibberish_goes_and_prose_stays(spark):
