@@ -137,10 +137,11 @@ def encoder_of(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, end: int, text: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str, end: int, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Add ``ids``: the whole text's token ids and the id ``end``, as little-endian 32-bit numbers.
 
     A null text is empty and has just ``end``. A column ``ids`` is replaced.
+    Without ``keep_text`` the text is not returned.
     """
     last = end.to_bytes(4, "little")
 
@@ -148,4 +149,4 @@ def encode_texts(docs: DataFrame, tokenizer: str, end: int, text: str = "text")
         encoder = encoder_of(tokenizer)
         return lambda batch: [[ids + last for ids in encoder.encode(texts_of(batch, text))]]
 
-    return with_columns(docs, "ids binary", make, text)
+    return with_columns(docs, "ids binary", make, text, keep_text)

@@ -33,7 +33,7 @@ UNKNOWN = "und"
 MIN_SCORE = 0.4
 LETTER = regex.compile(r"\p{L}")
 # Windows scored together.
-LANES = 8192
+LANES = 2048
 
 
 @dataclass

@@ -131,7 +131,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end: int, capacity: int = CA
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and
     ``offset``; :func:`sequence_ids` puts the ids themselves together.
     """
-    pieces = cut_pieces(encode_texts(docs.select("doc_id", "text"), tokenizer, end), capacity)
+    pieces = cut_pieces(encode_texts(docs.select("doc_id", "text"), tokenizer, end, keep_text=False), capacity)
     digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(stored(digests, "document-pieces"), capacity)
 
