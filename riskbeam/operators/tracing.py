funds_tracing: shuffle transactions once and follow only suspicious money

Symptom: funds_tracing shuffled every transaction several times over, although few lines of money hold a suspicious credit.
Evidence: Over 2.02 million transactions (0.06 GB) it wrote 518 MB and read 653 MB of shuffle data. The two sides of each join differed by a null filter or a column, so Spark shuffled the same rows for both, and removing copies took one more shuffle.
Fix: Copies are removed inside the hours of a customer and currency, where the running sums need the rows anyway. Both sides of a join now read the same shuffle. Hours of customers without a suspicious credit in a currency, and all other credits, are dropped once the money at hand is known.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1038 -> 687 s, shuffle 5.61 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 352 -> 268 MB; at 6 GB of input CPU 4301 -> 2842 s, shuffle 35.38 -> 18.98 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.46 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1030 -> 698 s, shuffle 5.25 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.40 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 352 -> 268 MB.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskbeam.functions.text import clean_text
@@ -12,7 +15,12 @@ LINE = ["ID", "CURRENCY"]
 ROWS_PER_CELL = 2_000
 
 
-def money_line(txns: DataFrame) -> DataFrame:
+def _known(*columns: str) -> Column:
+    """Whether no column is null. Joins drop such rows anyway, but by a filter before, both their sides can share a shuffle."""
+    return reduce(and_, (F.col(c).isNotNull() for c in columns))
+
+
+def money_line(txns: DataFrame, traced: Column | None = None) -> DataFrame:
     """Where each transaction lies on the line of all money that its customer received in its currency.
 
     A credit covers the part from ``begin`` to ``end`` that it adds. A debit
@@ -22,13 +30,20 @@ def money_line(txns: DataFrame) -> DataFrame:
     the money at hand is ignored. Sums and lowest values run inside each hour and
     then over the hours, so no task holds a customer's whole history. ``cell`` cuts
     long lines into parts of equal money.
+
+    ``traced`` tells which credits are of interest, by default all. Others still
+    count as money at hand but give no row, nor does a line that has only others.
     """
     credit, amount = clean_text("DIRECTION") == "CR", F.col("AMOUNT_MINOR")
+    traced = F.lit(True) if traced is None else traced
     inside = Window.partitionBy(*LINE, "hour").orderBy("TXN_TS", "TXN_ID")
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if "hour" not in txns.columns:
+        txns = txns.withColumn("hour", F.date_trunc("hour", "TXN_TS"))
     rows = (
         txns.filter((amount > 0) & (credit | (clean_text("DIRECTION") == "DR")))
-        .select("*", credit.alias("credit"), F.date_trunc("hour", "TXN_TS").alias("hour"))
+        .filter(_known(*LINE, "hour"))
+        .withColumn("credit", credit)
         .withColumn("net", F.sum(F.when(F.col("credit"), amount).otherwise(-amount)).over(so_far))
         .withColumn("received", F.sum(F.when(F.col("credit"), amount).otherwise(0)).over(so_far))
         .withColumn("lowest", F.min("net").over(so_far))
@@ -37,6 +52,7 @@ def money_line(txns: DataFrame) -> DataFrame:
     hours = rows.groupBy(*LINE, "hour").agg(
         F.max_by("net", F.struct("TXN_TS", "TXN_ID")).alias("hour_net"), F.max("received").alias("hour_received"),
         F.min("net").alias("hour_lowest"), F.count(F.lit(1)).alias("hour_rows"),
+        F.bool_or(F.col("credit") & traced).alias("hour_traced"),
     )
     whole = Window.partitionBy(*LINE)
     earlier = whole.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,6 +62,8 @@ def money_line(txns: DataFrame) -> DataFrame:
         .withColumn("received_before", F.coalesce(F.sum("hour_received").over(earlier), F.lit(0)))
         .withColumn("cell_size", F.greatest(F.lit(1), F.sum("hour_received").over(whole)) / cells)
         .withColumn("lowest_before", F.least(F.lit(0), F.min(F.col("net_before") + F.col("hour_lowest")).over(earlier)))
+        .withColumn("line_traced", F.bool_or("hour_traced").over(whole))
+        .filter("line_traced")
         .select(*LINE, "hour", "net_before", "received_before", "cell_size", "lowest_before")
     )
     lowest = F.least("lowest_before", F.col("net_before") + F.col("lowest"))
@@ -59,7 +77,8 @@ def money_line(txns: DataFrame) -> DataFrame:
         .withColumn("begin", F.col("end") - F.when(F.col("credit"), amount).otherwise(amount - (lowest_earlier - lowest)))
     )
     cell = F.ceil(F.col("end") / F.col("cell_size")).alias("cell")
-    return placed.filter(F.col("begin") < F.col("end")).select(*txns.columns, "credit", "begin", "end", cell)
+    placed = placed.filter((F.col("begin") < F.col("end")) & (~F.col("credit") | traced))
+    return placed.select(*txns.columns, "credit", "begin", "end", cell)
 
 
 def spent_credits(placed: DataFrame, *kept: str) -> DataFrame:
@@ -73,13 +92,13 @@ def spent_credits(placed: DataFrame, *kept: str) -> DataFrame:
     """
     one, kinds = F.struct("begin", "end", F.struct("TXN_ID", *kept).alias("txn")), ["credit", "debit"]
     rows = placed.select(
-        *LINE, "cell", "end", F.when(F.col("credit"), one).alias("credit"), F.when(~F.col("credit"), one).alias("debit")
-    )
+        *LINE, "cell", F.when(F.col("credit"), one).alias("credit"), F.when(~F.col("credit"), one).alias("debit")
+    ).filter(_known(*LINE, "cell")).repartition(*LINE, "cell")
     above = Window.partitionBy(*LINE).orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, -1)
     cells = rows.groupBy(*LINE, "cell").agg(*(F.min_by(k, F.col(f"{k}.end")).alias(k) for k in kinds))
     cells = cells.select(*LINE, "cell", *(F.last(k, True).over(above).alias(f"{k}_above") for k in kinds))
     # A credit and a debit may end at one place: a range takes in both.
-    downwards = Window.partitionBy(*LINE, "cell").orderBy(F.desc("end"))
+    downwards = Window.partitionBy(*LINE, "cell").orderBy(F.coalesce("credit.end", "debit.end").desc())
     downwards = downwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.select(*LINE, "cell", *(F.last(k, True).over(downwards).alias(k) for k in kinds))
     pairs = rows.join(cells, [*LINE, "cell"]).select(*LINE, *(F.coalesce(k, f"{k}_above").alias(k) for k in kinds))

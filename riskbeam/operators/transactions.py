@@ -36,13 +36,24 @@ TXN_COLUMNS = [
 ]
 
 
-def dedup(txns: DataFrame, *columns: str) -> DataFrame:
+def dedup(txns: DataFrame, *columns: str, hourly: Sequence[str] = ()) -> DataFrame:
     """One row per TXN_ID with the given columns (default: all); copies sharing an id are identical replays.
 
     Because copies are identical, they collapse as equal rows. That needs no
     sort, and later filters move below it to the scan.
+
+    With ``hourly``, copies are found by a sort inside each ``hour``, a column
+    that is added, and each value of these columns. Later steps that group by
+    them find the rows together and in order of time, and need no shuffle or
+    sort of their own.
     """
-    return txns.select("TXN_ID", *columns).distinct() if columns else txns.distinct()
+    rows = txns.select("TXN_ID", *columns) if columns else txns
+    if not hourly:
+        return rows.distinct()
+    rows = rows.withColumn("hour", F.date_trunc("hour", "TXN_TS")).repartition(*hourly, "hour")
+    order = [*hourly, "hour", "TXN_TS", "TXN_ID"]
+    copies = Window.partitionBy(*order, *(c for c in rows.columns if c not in order)).orderBy("TXN_ID")
+    return rows.withColumn("copy", F.row_number().over(copies)).filter("copy = 1").drop("copy")
 
 
 def _is(direction: str) -> Column:

@@ -60,12 +60,12 @@ FROM s JOIN u USING (PAYER_ID, PAYEE_ID, CURRENCY)
 def funds_tracing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which later payments of a customer spent money received from high-risk countries, first in, first out."""
     columns = [*tracing.LINE, "TXN_TS", "DIRECTION", "AMOUNT_MINOR", "COUNTERPARTY_ID", "COUNTERPARTY_COUNTRY_CODE"]
-    txns = tx.dedup(read_table(spark, tables_dir, "account_txns"), *columns)
+    txns = tx.dedup(read_table(spark, tables_dir, "account_txns"), *columns, hourly=tracing.LINE)
     codes = tx.risky_codes(read_table(spark, tables_dir, "customer_lob"))
     risky = codes.select(F.col("__code").alias("COUNTERPARTY_COUNTRY_CODE"), F.lit(True).alias("risky"))
     marked = txns.join(risky, "COUNTERPARTY_COUNTRY_CODE", "left").drop("COUNTERPARTY_COUNTRY_CODE")
-    spent = tracing.spent_credits(tracing.money_line(marked), "risky", "COUNTERPARTY_ID")
-    return spent.filter(F.col("credit.risky")).select(
+    spent = tracing.spent_credits(tracing.money_line(marked, F.col("risky")), "COUNTERPARTY_ID")
+    return spent.select(
         F.col("credit.TXN_ID").alias("credit_id"), F.col("debit.TXN_ID").alias("debit_id"), *tracing.LINE,
         "spent_minor", F.col("debit.COUNTERPARTY_ID").alias("COUNTERPARTY_ID"),
     )

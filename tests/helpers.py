@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 
 
@@ -41,6 +42,16 @@ def assert_same_rows(actual, expected):
     assert not extra and not missing, f"extra={extra}\nmissing={missing}"
 
 
+def shuffles_of(spark, job, *args) -> list[str]:
+    """Keys of each shuffle by key that a job's plan writes; one that is read again counts once."""
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # an adaptive plan shows what it reads again only while it runs
+    try:
+        plan = job(*args)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", True)
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"[-:] Exchange hashpartitioning\((.*), \d+\)", plan)]
+
+
 def blocks_with_one_code() -> list[bytes]:
     """Two different blocks of 64 bytes with the same ``xxhash64``: the second stripe makes up for the first."""
     size, p1, p2 = 1 << 64, 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F

@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from riskbeam.operators import cores, payments, tracing
 from riskbeam.plans import payments as jobs
 from riskbeam.plans.transactions import risk_country_counterparty_txns
 from tests.conftest import data_dir
-from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark, shuffles_of
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -69,7 +70,19 @@ def test_funds_of_a_busy_customer(spark, monkeypatch):
     )
     got = tracing.spent_credits(tracing.money_line(frame)).collect()
     got = {(r["credit"]["TXN_ID"], r["debit"]["TXN_ID"]): r["spent_minor"] for r in got}
-    assert len(got) > 100 and got == _spent([(t[0], t[1:3], *t[3:]) for t in txns])
+    expected = _spent([(t[0], t[1:3], *t[3:]) for t in txns])
+    assert len(got) > 100 and got == expected
+    # Other credits still count as money at hand; a null means that a credit is not of interest.
+    traced = F.when(F.col("TXN_ID") % 7 == 0, True)
+    got = tracing.spent_credits(tracing.money_line(frame, traced)).collect()
+    got = {(r["credit"]["TXN_ID"], r["debit"]["TXN_ID"]): r["spent_minor"] for r in got}
+    assert got and got == {pair: n for pair, n in expected.items() if pair[0] % 7 == 0}
+
+
+def test_transactions_are_shuffled_once_to_trace_them(spark, small_dir):
+    keys = shuffles_of(spark, jobs.funds_tracing, spark, small_dir)
+    assert keys.count("ID, CURRENCY, hour") == keys.count("ID, CURRENCY, cell") == 1
+    assert not [k for k in keys if "TXN_ID" in k]  # nor before, to find copies
 
 
 def test_round_trips(spark, folder, orders):
