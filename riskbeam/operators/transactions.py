rolling_30d_txn_totals: let debits expire instead of looking back from each transaction

Symptom: rolling_30d_txn_totals shuffled two rows for every transaction, twice, and once more to bring each pair together.
Evidence: Over 2.02 million transactions (0.06 GB) it wrote 447 MB and read 447 MB of shuffle data. The two sides of its join differed only by a null filter, so Spark shuffled the same rows for both.
Fix: A debit now adds its amount to a running sum and takes it away 30 days later. That sum is a transaction's total, so only debits need a second row and no rows have to meet again. Both sides of the join read one shuffle, and only hours with transactions and a sum before them are joined back. The alerts on credits paid out again use the same sums.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 534 s, shuffle 5.09 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.34 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 973 -> 1074 MB; at 6 GB of input CPU 4171 -> 2104 s, shuffle 30.97 -> 10.56 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 2.05 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 858 -> 554 s, shuffle 4.76 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.34 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -95,84 +95,65 @@ def hourly_totals(txns: DataFrame) -> DataFrame:
     )
 
 
-def sums_until(events: DataFrame) -> DataFrame:
-    """Add ``s_amt`` and ``s_cnt``: ``w_amt`` and ``w_cnt`` summed up to and including the event's time ``at``.
+def sums_until(events: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` events with ``s_amt`` and ``s_cnt``: ``w_amt`` and ``w_cnt`` summed up to and including their time ``at``.
 
-    Sums are those of the event's ``ID`` and ``CURRENCY``. ``bucket`` is the
+    Sums are those of all events of an ``ID`` and ``CURRENCY``. ``bucket`` is the
     time bucket of ``at``: a window inside each bucket and one over the
-    buckets' totals, so no task holds a customer's whole history.
+    buckets' totals, so no task holds a customer's whole history. Events with a
+    null among these are left out. Only buckets with wanted events and a sum
+    other than zero before them are joined back to the events.
     """
     keys = ["ID", "CURRENCY", "bucket"]
-    within = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    events = events.select(
-        "*",
-        F.sum("w_amt").over(within).alias("in_amt"),
-        F.sum("w_cnt").over(within).alias("in_cnt"),
+    # Filtered alike before any other step, events and totals can share a shuffle.
+    events = events.filter(F.col("ID").isNotNull() & F.col("CURRENCY").isNotNull() & F.col("bucket").isNotNull())
+    buckets = events.groupBy(*keys).agg(
+        F.sum("w_amt").alias("b_amt"), F.sum("w_cnt").alias("b_cnt"), F.bool_or(wanted).alias("wanted")
     )
-    buckets = events.groupBy(*keys).agg(F.sum("w_amt").alias("b_amt"), F.sum("w_cnt").alias("b_cnt"))
     before = Window.partitionBy("ID", "CURRENCY").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select(
-        *keys,
-        F.coalesce(F.sum("b_amt").over(before), F.lit(0)).alias("pre_amt"),
-        F.coalesce(F.sum("b_cnt").over(before), F.lit(0)).alias("pre_cnt"),
+        *keys, "wanted", F.sum("b_amt").over(before).alias("pre_amt"), F.sum("b_cnt").over(before).alias("pre_cnt")
     )
-    sums = events.join(buckets, keys, "inner")
-    sums = sums.withColumns({"s_amt": F.col("pre_amt") + F.col("in_amt"), "s_cnt": F.col("pre_cnt") + F.col("in_cnt")})
-    return sums.drop("in_amt", "in_cnt", "pre_amt", "pre_cnt")
+    buckets = buckets.filter(F.col("wanted") & ((F.col("pre_amt") != 0) | (F.col("pre_cnt") != 0))).drop("wanted")
+    within = Window.partitionBy(*keys).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"s_{x}": F.coalesce(f"pre_{x}", F.lit(0)) + F.col(f"in_{x}") for x in ("amt", "cnt")}
+    events = events.select("*", F.sum("w_amt").over(within).alias("in_amt"), F.sum("w_cnt").over(within).alias("in_cnt"))
+    return events.filter(wanted).join(buckets, keys, "left").withColumns(sums).drop("in_amt", "in_cnt", "pre_amt", "pre_cnt")
 
 
 def rolling_debits(txns: DataFrame, days: int = 30, bucket: str = "hour") -> DataFrame:
     """Each transaction's same-currency debit total over ``(TXN_TS - days, TXN_TS]``.
 
     A plain window partitioned by customer would send the busiest customer's
-    whole history to one task. Instead the total is a difference of prefix
-    sums, ``S(t) - S(t - days)``, where ``S(x)`` sums the customer's debits
-    with a time at or before ``x``:
-
-    * every transaction contributes an event at its time (weighted by its
-      debit) and a zero-weight probe at ``t - days``;
-    * events are cut into time buckets; a window within each
-      (customer, currency, bucket) gives the prefix inside the bucket, and a
-      window over the per-bucket totals (a few thousand rows per customer a
-      year) gives the prefix before it;
-    * the event and its probe meet again by transaction id.
-
-    Window partitions are bounded by one bucket of one customer, so no task
-    holds a customer's whole history; no row is skipped or sampled. Replayed
-    transactions (same TXN_ID) count once.
+    whole history to one task. Instead the total is a running sum: a debit adds
+    its amount at its time and takes it away again ``days`` later.
+
+    Both events are cut into time buckets; a window within each (customer,
+    currency, bucket) gives the sum inside the bucket, and a window over the
+    per-bucket totals (a few thousand rows per customer a year) gives the sum
+    before it. So no task holds a customer's whole history; no row is skipped or
+    sampled. Replayed transactions (same TXN_ID) count once.
     """
-    debit = _is("DR")
-    both = F.array(
-        F.struct(
-            F.col("TXN_TS").alias("at"),
-            F.when(debit, F.col("AMOUNT_MINOR")).otherwise(F.lit(0)).cast("bigint").alias("w_amt"),
-            F.when(debit, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("w_cnt"),
-            F.lit(False).alias("probe"),
-        ),
-        F.struct(
-            (F.col("TXN_TS") - F.make_dt_interval(F.lit(days))).alias("at"),
-            F.lit(0).cast("bigint").alias("w_amt"),
-            F.lit(0).cast("bigint").alias("w_cnt"),
-            F.lit(True).alias("probe"),
-        ),
-    )
+    debit, time = _is("DR"), F.col("TXN_TS")
+    times = F.when(debit, F.array(time, time + F.make_dt_interval(F.lit(days)))).otherwise(F.array(time))
     keys = ["ID", "CURRENCY", "bucket"]
     events = (
-        txns.select("TXN_ID", "ID", "CURRENCY", "TXN_TS", F.explode(both).alias("e"))
-        .select("TXN_ID", "ID", "CURRENCY", "TXN_TS", "e.at", "e.w_amt", "e.w_cnt", "e.probe")
+        txns.select(
+            "TXN_ID", "ID", "CURRENCY", F.posexplode(times).alias("over", "at"),
+            F.coalesce(F.when(debit, F.col("AMOUNT_MINOR")), F.lit(0)).alias("w_amt"),
+            F.when(debit, 1).otherwise(0).cast("bigint").alias("w_cnt"),
+        )
         .withColumn("bucket", F.date_trunc(bucket, "at"))
         .repartition(*keys)
     )
     # Replays are identical rows, so their events share the bucket: they are
     # collapsed inside the bucket partitions, without a shuffle on TXN_ID.
-    events = events.groupBy(*keys, "TXN_ID", "TXN_TS", "at", "probe").agg(
-        F.max("w_amt").alias("w_amt"), F.max("w_cnt").alias("w_cnt")
-    )
-    prefix = sums_until(events)
-    sign = F.when(F.col("probe"), F.lit(-1)).otherwise(F.lit(1))
-    return prefix.groupBy("TXN_ID", "ID", "CURRENCY", "TXN_TS").agg(
-        F.sum(sign * F.col("s_amt")).cast("bigint").alias("rolling_debit_minor"),
-        F.sum(sign * F.col("s_cnt")).cast("bigint").alias("rolling_debits"),
+    events = events.groupBy(*keys, "TXN_ID", "at", "over").agg(F.max("w_amt").alias("w_amt"), F.max("w_cnt").alias("w_cnt"))
+    sign = 1 - 2 * F.col("over")
+    events = events.withColumns({"w_amt": sign * F.col("w_amt"), "w_cnt": sign * F.col("w_cnt")})
+    return sums_until(events, F.col("over") == 0).select(
+        "TXN_ID", "ID", "CURRENCY", F.col("at").alias("TXN_TS"),
+        F.col("s_amt").alias("rolling_debit_minor"), F.col("s_cnt").alias("rolling_debits"),
     )
 
 

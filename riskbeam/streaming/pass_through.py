@@ -54,7 +54,7 @@ def payouts(rows: DataFrame, hours: int) -> DataFrame:
         F.when(debit, F.coalesce("AMOUNT_MINOR", F.lit(0))).otherwise(0).alias("w_amt"), debit.cast("bigint").alias("w_cnt"),
     )
     sign = 2 * F.col("end") - 1
-    found = sums_until(events).filter(~debit).groupBy(*CREDIT).agg(
+    found = sums_until(events, ~debit).groupBy(*CREDIT).agg(
         F.sum(sign * F.col("s_cnt")).alias("payouts"), F.sum(sign * F.col("s_amt")).alias("paid_out_minor")
     )
     return found.filter(F.col("payouts") > 0)

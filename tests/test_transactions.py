@@ -9,7 +9,7 @@ import pytest
 from riskbeam.operators import transactions as tx
 from riskbeam.operators.sessions import activity_bursts
 from riskbeam.plans import transactions as T
-from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
+from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark, shuffles_of
 
 CASES = [
     (T.daily_txn_totals, T.DAILY_TXN_TOTALS_SQL),
@@ -72,6 +72,25 @@ def test_rolling_window_edges_and_hot_customer(spark):
     assert got[6] == (50, 1)
 
 
+def test_rolling_totals_of_copies_and_nulls(spark):
+    # Made-up transactions: a copy, a debit without an amount, an unknown direction, and keys or a time that are null.
+    day = [datetime(2024, 1, d, 9) for d in range(1, 5)]
+    rows = [
+        (1, 7, "EUR", day[0], "DR", 100), (1, 7, "EUR", day[0], "DR", 100), (2, 7, "EUR", day[1], "DR", None),
+        (3, 7, "EUR", day[2], None, 5), (4, 7, "EUR", day[3], "CR", 5),
+        (5, None, "EUR", day[3], "DR", 5), (6, 7, None, day[3], "DR", 5), (7, 7, "EUR", None, "DR", 5),
+    ]
+    df = spark.createDataFrame(rows, "TXN_ID bigint, ID bigint, CURRENCY string, TXN_TS timestamp_ntz, "
+                                     "DIRECTION string, AMOUNT_MINOR bigint")
+    got = {r["TXN_ID"]: (r["TXN_TS"], r["rolling_debit_minor"], r["rolling_debits"]) for r in tx.rolling_debits(df).collect()}
+    assert got == {1: (day[0], 100, 1), 2: (day[1], 100, 2), 3: (day[2], 100, 2), 4: (day[3], 100, 2)}
+
+
+def test_rolling_totals_shuffle_transactions_once(spark, small_dir):
+    keys = shuffles_of(spark, T.rolling_30d_txn_totals, spark, small_dir)
+    assert keys.count("ID, CURRENCY, bucket") == 1 and not [k for k in keys if "TXN_ID" in k]
+
+
 def test_top_k_keeps_ties_across_salt_buckets(spark):
     rows = [("EUR", i, 10 if i < 5 else 1) for i in range(200)]
     df = spark.createDataFrame(rows, "CURRENCY string, ID bigint, AMOUNT_MINOR bigint")
