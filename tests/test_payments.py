@@ -79,10 +79,9 @@ def test_funds_of_a_busy_customer(spark, monkeypatch):
     assert got and got == {pair: n for pair, n in expected.items() if pair[0] % 7 == 0}
 
 
-def test_transactions_are_shuffled_once_to_trace_them(spark, small_dir):
+def test_copies_are_removed_once_to_trace_funds(spark, small_dir):
     keys = shuffles_of(spark, jobs.funds_tracing, spark, small_dir)
-    assert keys.count("ID, CURRENCY, hour") == keys.count("ID, CURRENCY, cell") == 1
-    assert not [k for k in keys if "TXN_ID" in k]  # nor before, to find copies
+    assert sum("TXN_ID" in k for k in keys) == keys.count("ID, CURRENCY, cell") == 1
 
 
 def test_round_trips(spark, folder, orders):
