@@ -104,3 +104,28 @@ def test_activity_sessions_gap_is_inclusive_and_crosses_midnight(spark):
     got = sorted(tuple(r) for r in activity_bursts(txns).collect())
     ends = [(0, 9, 4, ["A", "B"], 2), (15.001, 15.001, 1, ["A"], 1), (40, 40, 1, ["B"], 1)]
     assert got == [(1, start + timedelta(hours=a), start + timedelta(hours=b), *rest) for a, b, *rest in ends]
+
+
+@pytest.mark.parametrize("gap", [timedelta(0), timedelta(minutes=7), timedelta(minutes=90)])
+def test_activity_sessions_of_a_busy_customer(spark, gap):
+    # Made-up transactions, many at one time; those without a customer or time belong to no burst.
+    start = datetime(2024, 3, 1, 22)
+    rows = [(n, n % 2 + 1, start + timedelta(minutes=n * n * 7 % 20_000), "ABC"[n % 3], n % 5 or None) for n in range(300)]
+    odd = [(300, None, start, "A", 1), (301, 1, None, "A", 1)]
+    txns = spark.createDataFrame(
+        rows + odd, "TXN_ID bigint, ID bigint, TXN_TS timestamp_ntz, CHANNEL string, COUNTERPARTY_ID bigint"
+    )
+    bursts = []
+    for row in sorted(rows, key=lambda r: (r[1], r[2])):
+        if not bursts or bursts[-1][-1][1] != row[1] or row[2] - bursts[-1][-1][2] > gap:
+            bursts.append([])
+        bursts[-1].append(row)
+    expected = [
+        (b[0][1], b[0][2], b[-1][2], len(b), tuple(sorted({r[3] for r in b})), len({r[4] for r in b} - {None})) for b in bursts
+    ]
+    assert len(expected) > 2
+    assert_same_rows(rows_of_spark(activity_bursts(txns, gap)), expected)
+
+
+def test_activity_sessions_remove_copies_once(spark, small_dir):
+    assert sum("TXN_ID" in keys for keys in shuffles_of(spark, T.activity_sessions, spark, small_dir)) == 1
